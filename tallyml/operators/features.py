@@ -54,12 +54,15 @@ class CategoryEncoder:
         self.fields = list(fields)
         self.suffix = suffix
         self.vocabulary = category_vocabulary(train, self.fields)
-        sizes = {r["field"]: r["n"] for r in
-                 self.vocabulary.groupBy("field").agg(F.count(F.lit(1)).alias("n")).collect()}
+        # One bounded collect: at most max_values entries per field are allowed.
+        limit = max_values * len(self.fields)
+        rows = self.vocabulary.select("field", "value", "code").limit(limit + 1).collect()
+        sizes = {}
+        for r in rows:
+            sizes[r["field"]] = sizes.get(r["field"], 0) + 1
         too_big = {f: n for f, n in sizes.items() if n > max_values}
-        if too_big:
+        if too_big or len(rows) > limit:
             raise ValueError(f"categorical fields exceed {max_values} distinct values: {too_big}")
-        rows = self.vocabulary.select("field", "value", "code").collect()
         labels = {f: [] for f in self.fields}
         for r in sorted(rows, key=lambda r: (r["field"], r["code"])):
             labels[r["field"]].append(r["value"])
