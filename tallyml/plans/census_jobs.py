@@ -39,10 +39,16 @@ def _clean(spark: SparkSession, data_dir: str, splits=("train", "test")) -> Data
     return clean_records(parsed, CENSUS_FIELDS, CENSUS_NUMERIC, CENSUS_LABEL)
 
 
-def census_preparation_fit(spark: SparkSession, data_dir: str) -> RecordPreparation:
-    """Codes fitted on the training lines of ``data_dir``."""
-    return RecordPreparation(_lines(spark, data_dir, ("train",)), CENSUS_FIELDS, CENSUS_NUMERIC,
-                             CENSUS_CATEGORICAL, CENSUS_LABEL, keys=KEYS)
+def census_preparation_fit(spark: SparkSession, data_dir: str, keys: list[str] | None = None) -> RecordPreparation:
+    """Codes fitted on the training lines of ``data_dir``.
+
+    ``keys`` are the columns carried through preparation (default
+    ``split, line_id``); the lines given to it later must have them.
+    """
+    keys = list(keys or KEYS)
+    train = _lines(spark, data_dir, ("train",))
+    return RecordPreparation(train, CENSUS_FIELDS, CENSUS_NUMERIC, CENSUS_CATEGORICAL, CENSUS_LABEL,
+                             keys=keys)
 
 
 # ---------------------------------------------------------------- DuckDB building blocks
