@@ -141,8 +141,9 @@ def score_ladder(scored: DataFrame, by: list[str], score: str = "score", label:
                                     F.coalesce(F.sum("_bp").over(above), F.lit(0)).alias("_op"),
                                     F.coalesce(F.sum("_bn").over(above), F.lit(0)).alias("_on"),
                                     F.coalesce(F.sum("_br").over(above), F.lit(0)).alias("_or"))
-        ladder = ladder.join(offsets, _join_cond(ladder, offsets, by + ["_b"]), "inner")
-        ladder = ladder.select(*[ladder[c] for c in agg.columns] + [
+        within = ladder
+        ladder = within.join(offsets, _join_cond(within, offsets, by + ["_b"]), "inner")
+        ladder = ladder.select(*[within[c] for c in agg.columns] + [
             (F.col("_pc") + F.col("_op")).alias("pos_ge"), (F.col("_nc") + F.col("_on")).alias("neg_ge"),
             (F.col("_rc") + F.col("_or")).cast("int").alias("point")])
     else:
