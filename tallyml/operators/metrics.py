@@ -64,9 +64,7 @@ def class_weighted_metrics(confusion: DataFrame, by: list[str], label: str = "la
         F.sum("count").alias("n_k"),
         F.sum(F.when(F.col(label) == F.col(prediction), F.col("count")).otherwise(0)).alias("tp_k"))
     by_pred = confusion.groupBy(*by, F.col(prediction).alias("_k")).agg(F.sum("count").alias("p_k"))
-    keys = [*by, "_k"]
-    cls = by_label.join(by_pred, _join_cond(by_label, by_pred, keys), "left")
-    cls = cls.select(*[by_label[c] for c in by_label.columns], F.coalesce(by_pred["p_k"], F.lit(0)).alias("p_k"))
+    cls = join_on(by_label, by_pred, [*by, "_k"], "left").withColumn("p_k", F.coalesce("p_k", F.lit(0)))
     total = F.sum("n_k").over(Window.partitionBy(*by)) if by else F.sum("n_k").over(Window.partitionBy())
     cls = cls.withColumn("_n", total)
     w = F.col("n_k") / F.col("_n")
@@ -141,23 +139,30 @@ def score_ladder(scored: DataFrame, by: list[str], score: str = "score", label:
                                     F.coalesce(F.sum("_bp").over(above), F.lit(0)).alias("_op"),
                                     F.coalesce(F.sum("_bn").over(above), F.lit(0)).alias("_on"),
                                     F.coalesce(F.sum("_br").over(above), F.lit(0)).alias("_or"))
-        within = ladder
-        ladder = within.join(offsets, _join_cond(within, offsets, by + ["_b"]), "inner")
-        ladder = ladder.select(*[within[c] for c in agg.columns] + [
+        ladder = join_on(ladder, offsets, by + ["_b"], broadcast_right=True)
+        ladder = ladder.select(*agg.columns, *[
             (F.col("_pc") + F.col("_op")).alias("pos_ge"), (F.col("_nc") + F.col("_on")).alias("neg_ge"),
             (F.col("_rc") + F.col("_or")).cast("int").alias("point")])
     else:
         ladder = ladder.select(*agg.columns, F.col("_pc").alias("pos_ge"), F.col("_nc").alias("neg_ge"),
                                F.col("_rc").cast("int").alias("point"))
     ladder = ladder.drop("_b")
-    out = ladder.join(F.broadcast(totals), _join_cond(ladder, totals, by), "inner")
-    return out.select(*[ladder[c] for c in ladder.columns], totals["P"], totals["Q"], totals["D"])
+    return join_on(ladder, totals, by, broadcast_right=True)
 
 
-def _join_cond(left: DataFrame, right: DataFrame, keys: list[str]):
-    if not keys:
-        return F.lit(True)
-    return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
+def join_on(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner",
+            broadcast_right: bool = False) -> DataFrame:
+    """Join on ``keys`` with NULL matching NULL; the result keeps the left keys once.
+
+    The right side's keys are renamed first, so the join also works when
+    both sides derive from the same DataFrame.
+    """
+    renamed = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys],
+                           *[c for c in right.columns if c not in keys])
+    if broadcast_right:
+        renamed = F.broadcast(renamed)
+    cond = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_r_{k}")) for k in keys], F.lit(True))
+    return left.join(renamed, cond, how).drop(*[f"_r_{k}" for k in keys])
 
 
 def auc_from_ladder(ladder: DataFrame, by: list[str], name: str = "auc") -> DataFrame:
@@ -238,8 +243,7 @@ def roc_auc_binned(scored: DataFrame, by: list[str], max_bins: int = 1000,
     curve = roc_points(downsampled_ladder(ladder, max_bins), by)
     area = trapezoid_area(curve, by)
     valid = ladder.groupBy(*by).agg(((F.first("P") > 0) & (F.first("Q") > 0)).alias("_ok"))
-    joined = area.join(valid, _join_cond(area, valid, by), "inner")
-    return joined.select(*[area[c] for c in by], F.when(F.col("_ok"), F.col("area")).alias(name))
+    return join_on(area, valid, by).select(*by, F.when(F.col("_ok"), F.col("area")).alias(name))
 
 
 def f_measure_by_threshold(ladder: DataFrame, by: list[str]) -> DataFrame:
@@ -278,7 +282,8 @@ def apply_threshold(scored: DataFrame, thresholds: DataFrame, by: list[str], sco
         t = F.lit(rows[0]["threshold"]).cast("double")
         return scored.select(*keep, t.alias("threshold"), (F.col(score) >= t).cast("double").alias("prediction"))
     small = thresholds.limit(max_groups + 1).count() <= max_groups
-    side = F.broadcast(thresholds) if small else thresholds
-    joined = scored.join(side, _join_cond(scored, thresholds, by), "inner")
-    return joined.select(*keep, thresholds["threshold"],
-                         (F.col(score) >= thresholds["threshold"]).cast("double").alias("prediction"))
+    side = thresholds.select(*by, F.col("threshold").alias("_threshold"))
+    joined = join_on(scored.select(*keep), side, by, broadcast_right=small)
+    return joined.select(*[c for c in scored.columns if c != "prediction"],
+                         F.col("_threshold").alias("threshold"),
+                         (F.col(score) >= F.col("_threshold")).cast("double").alias("prediction"))

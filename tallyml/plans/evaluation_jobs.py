@@ -225,8 +225,7 @@ def metrics_by_census_group(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = matched.groupBy(*by).agg(F.count(F.lit(1)).alias("rows"),
                                     F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy"))
     auc = M.roc_auc(matched, by)
-    joined = rows.join(auc, M._join_cond(rows, auc, by), "left")
-    return joined.select(rows["model"], rows["sex"], "rows", "auc", "accuracy")
+    return M.join_on(rows, auc, by, "left").select("model", "sex", "rows", "auc", "accuracy")
 
 
 METRICS_BY_CENSUS_GROUP_SQL = r"""
