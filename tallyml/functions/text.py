@@ -48,7 +48,7 @@ def text_words(text: str | Column) -> Column:
     A line break separates words exactly like a space, so for counting words
     the text need not be cut into lines first.
     """
-    return line_words(F.regexp_replace(_col(text), "[\r\n]", " "))
+    return line_words(F.translate(_col(text), "\r\n", "  "))
 
 
 def ngrams(words: str | Column, n: int = 2) -> Column:

@@ -19,7 +19,8 @@ MAX_VALUES_PER_FIELD = 100_000
 MAX_CLASSES = 1_000
 
 
-def _unpivot_strings(df: DataFrame, fields: list[str], keys: list[str] | None = None) -> DataFrame:
+def unpivot_strings(df: DataFrame, fields: list[str], keys: list[str] | None = None) -> DataFrame:
+    """One row per input row and field: ``keys..., field, value`` (values as strings)."""
     keys = list(keys or [])
     pairs = F.explode(F.array(*[F.struct(F.lit(f).alias("field"), F.col(f).cast("string").alias("value"))
                                 for f in fields])).alias("_fv")
@@ -33,7 +34,7 @@ def category_vocabulary(train: DataFrame, fields: list[str]) -> DataFrame:
     All fields are counted in one aggregation over (field, value); the rank
     window then runs per field over that field's distinct values only.
     """
-    counts = (_unpivot_strings(train, fields).where(F.col("value").isNotNull())
+    counts = (unpivot_strings(train, fields).where(F.col("value").isNotNull())
               .groupBy("field", "value").agg(F.count(F.lit(1)).alias("count")))
     w = Window.partitionBy("field").orderBy(F.desc("count"), F.asc("value"))
     return counts.withColumn("code", (F.row_number().over(w) - 1).cast("double"))

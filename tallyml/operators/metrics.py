@@ -44,9 +44,13 @@ def _key_match(cols: list[str], values: tuple) -> Column:
 # ---------------------------------------------------------------- confusion-based
 
 def confusion_counts(scored: DataFrame, by: list[str], label: str = "label",
-                     prediction: str = "prediction") -> DataFrame:
-    """Rows per group, label and prediction: ``by..., label, prediction, count``."""
-    return scored.groupBy(*by, label, prediction).agg(F.count(F.lit(1)).alias("count"))
+                     prediction: str = "prediction", weight: str | None = None) -> DataFrame:
+    """Rows per group, label and prediction: ``by..., label, prediction, count``.
+
+    With ``weight``, each row counts that many times (for pre-folded copies).
+    """
+    n = F.sum(weight).cast("long") if weight else F.count(F.lit(1))
+    return scored.groupBy(*by, label, prediction).agg(n.alias("count"))
 
 
 def class_weighted_metrics(confusion: DataFrame, by: list[str], label: str = "label",
@@ -77,29 +81,32 @@ def class_weighted_metrics(confusion: DataFrame, by: list[str], label: str = "la
 
 
 def classification_metrics(scored: DataFrame, by: list[str], label: str = "label",
-                           prediction: str = "prediction") -> DataFrame:
+                           prediction: str = "prediction", weight: str | None = None) -> DataFrame:
     """:func:`class_weighted_metrics` straight from scored rows."""
-    return class_weighted_metrics(confusion_counts(scored, by, label, prediction), by, label, prediction)
+    return class_weighted_metrics(confusion_counts(scored, by, label, prediction, weight), by, label,
+                                  prediction)
 
 
 # ---------------------------------------------------------------- the score ladder
 
 def score_ladder(scored: DataFrame, by: list[str], score: str = "score", label: str = "label",
                  positive: float = 1.0, negative: float = 0.0,
-                 rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+                 rows_per_bucket: int = ROWS_PER_BUCKET, weight: str | None = None) -> DataFrame:
     """Per group and distinct score (descending): counts at or above it.
 
     Returns ``by..., score, pos, neg, pos_ge, neg_ge, point, P, Q, D`` where
     ``pos``/``neg`` are the positive/negative rows with exactly this score,
     ``pos_ge``/``neg_ge`` those scoring at or above it, ``point`` the score's
     1-based position from the highest, and ``P``, ``Q``, ``D`` the group's
-    positives, negatives and distinct scores.
+    positives, negatives and distinct scores. With ``weight`` each row counts
+    that many times.
     """
     lab = F.col(label)
+    w = F.col(weight).cast("long") if weight else F.lit(1).cast("long")
     agg = (scored.where(F.col(score).isNotNull())
            .groupBy(*by, F.col(score).alias("score"))
-           .agg(F.sum((lab == positive).cast("long")).alias("pos"),
-                F.sum((lab == negative).cast("long")).alias("neg")))
+           .agg(F.sum(F.when(lab == positive, w).otherwise(0)).alias("pos"),
+                F.sum(F.when(lab == negative, w).otherwise(0)).alias("neg")))
     fractions = [i / MAX_BUCKETS for i in range(1, MAX_BUCKETS)]
     stats = agg.groupBy(*by).agg(
         F.count(F.lit(1)).alias("D"), F.sum("pos").alias("P"), F.sum("neg").alias("Q"),
@@ -176,9 +183,9 @@ def auc_from_ladder(ladder: DataFrame, by: list[str], name: str = "auc") -> Data
 
 
 def roc_auc(scored: DataFrame, by: list[str], score: str = "score", label: str = "label",
-            name: str = "auc") -> DataFrame:
+            name: str = "auc", weight: str | None = None) -> DataFrame:
     """Exact ROC area of ``score`` per group (ties count one half)."""
-    return auc_from_ladder(score_ladder(scored, by, score, label), by, name)
+    return auc_from_ladder(score_ladder(scored, by, score, label, weight=weight), by, name)
 
 
 def roc_points(ladder: DataFrame, by: list[str]) -> DataFrame:

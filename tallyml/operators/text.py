@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from tallyml.functions.text import (LETTERS, letter_count, line_words, ngrams,
                                     split_lines, text_words, without_words)
 
-# Largest stop-word list that is shipped to tasks as a literal hash set;
-# longer lists are removed with a shuffle anti-join instead.
-MAX_INLINE_STOP_WORDS = 100_000
+# Largest stop-word list shipped to tasks as a literal hash set.
+MAX_INLINE_STOP_WORDS = 10_000
+# Largest list removed with a broadcast anti-join; longer ones use a shuffle anti-join.
+MAX_BROADCAST_STOP_WORDS = 1_000_000
 
 
 def _col(c: str | Column) -> Column:
@@ -155,21 +156,26 @@ def _ngram_counts_after_join(df: DataFrame, text: str, n: int, by: list[str], na
 class StopWords:
     """A stop-word list taken from a one-column table.
 
-    The list is counted first: up to ``max_inline`` distinct entries it is
-    collected once and applied as a literal hash set inside the scan stage
-    (no shuffle, no broadcast); beyond that it is applied with a shuffle
-    anti-join so that its size never limits the job. Entries are compared
-    exactly as stored: no trimming or case folding.
+    The list's size is checked first. Up to ``max_inline`` distinct entries
+    it is collected once and applied as a literal hash set inside the scan
+    stage (no shuffle, no broadcast); up to ``max_broadcast`` it is removed
+    with a broadcast anti-join; beyond that with a shuffle anti-join, so its
+    size never limits the job. Entries are compared exactly as stored: no
+    trimming or case folding.
     """
 
     def __init__(self, table: DataFrame, column: str = "word",
-                 max_inline: int = MAX_INLINE_STOP_WORDS, row_keys: list[str] | None = None):
+                 max_inline: int = MAX_INLINE_STOP_WORDS, row_keys: list[str] | None = None,
+                 max_broadcast: int = MAX_BROADCAST_STOP_WORDS):
         self.table = table.select(F.col(column).alias("word")).where(F.col("word").isNotNull()).distinct()
         self.row_keys = list(row_keys or [])
         self.inline: list[str] | None = None
+        self.broadcast = False
         bounded = self.table.limit(max_inline + 1).collect() if max_inline > 0 else None
         if bounded is not None and len(bounded) <= max_inline:
             self.inline = sorted(r.word for r in bounded)
+        elif max_broadcast > 0:
+            self.broadcast = self.table.limit(max_broadcast + 1).count() <= max_broadcast
 
     def drop_from(self, tokens: DataFrame, column: str = "word") -> DataFrame:
         """Rows of ``tokens`` whose ``column`` equals no list entry."""
@@ -177,7 +183,8 @@ class StopWords:
             if not self.inline:
                 return tokens
             return tokens.where(~F.col(column).isin(*self.inline))
-        return tokens.join(self.table.withColumnRenamed("word", column), column, "left_anti")
+        side = self.table.withColumnRenamed("word", column)
+        return tokens.join(F.broadcast(side) if self.broadcast else side, column, "left_anti")
 
     def words_without(self, words_col: Column) -> Column:
         """An array expression with the listed words removed (inline lists only)."""

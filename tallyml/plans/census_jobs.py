@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyml.operators.features import _unpivot_strings, category_vocabulary, vector_long_form
+from tallyml.operators.features import unpivot_strings, category_vocabulary, vector_long_form
 from tallyml.operators.preparation import RecordPreparation
 from tallyml.operators.records import clean_records, line_status, parse_records
 from tallyml.functions.records import is_record_line, strip_trailing
@@ -235,7 +235,7 @@ def census_category_label_rates(spark: SparkSession, data_dir: str) -> DataFrame
     """Per categorical field and training value: ``records, positives, positive_rate``."""
     clean = _clean(spark, data_dir, ("train",)).where(F.col(CENSUS_LABEL).isin(*CENSUS_CLASSES))
     flagged = clean.withColumn("_pos", (F.col(CENSUS_LABEL) == CENSUS_POSITIVE).cast("long"))
-    pairs = _unpivot_strings(flagged, CENSUS_CATEGORICAL, ["_pos"])
+    pairs = unpivot_strings(flagged, CENSUS_CATEGORICAL, ["_pos"])
     return (pairs.groupBy("field", "value")
             .agg(F.count(F.lit(1)).alias("records"), F.sum("_pos").alias("positives"))
             .withColumn("positive_rate", F.col("positives") / F.col("records")))
@@ -253,7 +253,7 @@ t_ AS (SELECT * FROM clean_ WHERE split = 'train' AND income IN ('gt50k', 'le50k
 def census_unseen_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test values of each categorical field that no training line has: ``field, value, test_records``."""
     clean = _clean(spark, data_dir)
-    pairs = _unpivot_strings(clean, CENSUS_CATEGORICAL, ["split"]).where(F.col("value").isNotNull())
+    pairs = unpivot_strings(clean, CENSUS_CATEGORICAL, ["split"]).where(F.col("value").isNotNull())
     train = pairs.where(F.col("split") == "train").select("field", "value").distinct()
     test = (pairs.where(F.col("split") == "test").groupBy("field", "value")
             .agg(F.count(F.lit(1)).alias("test_records")))

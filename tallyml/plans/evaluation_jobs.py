@@ -211,20 +211,24 @@ FROM model_scores m JOIN best_ b USING (model)"""
 def metrics_by_census_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """ROC area and accuracy of each model within each sex group of the scored records.
 
-    Scores are matched to the census test lines by ``record_id = line_id``
-    (a shuffle join on a unique key, so no key is hot); the group is the
-    record's cleaned ``sex`` field, NULL forming its own group.
+    Scores are matched to the census test lines by ``record_id = line_id``;
+    the group is the record's cleaned ``sex`` field, NULL forming its own
+    group. Copies of a score row are folded into one weighted row before the
+    join, so a record repeated any number of times is one row per model on
+    the join's shuffle.
     """
     lines = read_table(spark, data_dir, "census_test").select("line_id", strip_trailing("value").alias("_t"))
     sex_index = CENSUS_FIELDS.index("sex")
     groups = lines.where(is_record_line("_t")).select(
         "line_id", null_if_missing(field(split_fields("_t"), sex_index)).alias("sex"))
-    scores = _scores(spark, data_dir)
-    matched = scores.join(groups, scores["record_id"] == groups["line_id"], "inner").drop("line_id")
+    folded = (_scores(spark, data_dir).groupBy("model", "record_id", "label", "score", "prediction")
+              .agg(F.count(F.lit(1)).alias("_w")))
+    matched = folded.join(groups, folded["record_id"] == groups["line_id"], "inner").drop("line_id")
     by = ["model", "sex"]
-    rows = matched.groupBy(*by).agg(F.count(F.lit(1)).alias("rows"),
-                                    F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy"))
-    auc = M.roc_auc(matched, by)
+    correct = F.when(F.col("prediction") == F.col("label"), F.col("_w")).otherwise(0)
+    rows = matched.groupBy(*by).agg(F.sum("_w").alias("rows"), F.sum(correct).alias("_c"))
+    rows = rows.select(*by, "rows", (F.col("_c") / F.col("rows")).alias("accuracy"))
+    auc = M.roc_auc(matched, by, weight="_w")
     return M.join_on(rows, auc, by, "left").select("model", "sex", "rows", "auc", "accuracy")
 
 

@@ -17,7 +17,7 @@ from tallyml.operators import models as ML
 from tallyml.operators import text as T
 from tallyml.operators.preparation import RecordPreparation
 from tallyml.streaming.sinks import (all_batches, latest_batch, latest_by_key, multi_sink,
-                                     versioned_sink, write_batch)
+                                     read_versions, versioned_sink, write_batch)
 
 
 def _start(df: DataFrame, mode: str, checkpoint: str, sink, trigger: dict | None, name: str) -> StreamingQuery:
@@ -107,7 +107,6 @@ def start_top_content_words(posts: DataFrame, stop_words: T.StopWords, table: st
 
 
 def _previous_batch(spark: SparkSession, table: str, batch_id: int) -> DataFrame | None:
-    from tallyml.streaming.sinks import read_versions
     versions = read_versions(spark, table)
     if versions is None:
         return None

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from typing import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -58,12 +58,11 @@ def multi_sink(outputs: dict[str, tuple[str, Callable[[DataFrame], DataFrame]]])
     return sink
 
 
-def read_versions(spark: SparkSession, table: str, schema: str | None = None) -> DataFrame | None:
+def read_versions(spark: SparkSession, table: str) -> DataFrame | None:
     """All batches of a versioned table, with their ``batch_id``; None before the first batch."""
     if not _fs_exists(spark, table):
         return None
-    reader = spark.read
-    return reader.parquet(table)
+    return spark.read.parquet(table)
 
 
 def latest_by_key(spark: SparkSession, table: str, keys: list[str]) -> DataFrame | None:

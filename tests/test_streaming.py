@@ -27,7 +27,7 @@ def _posts(spark):
     return spark.createDataFrame(rows, POSTS_SCHEMA)
 
 
-def _land(df, folder, order, pieces=4):
+def _land(df, order, pieces=4):
     ordered = sorted(df.collect(), key=lambda r: r[order])
     size = (len(ordered) + pieces - 1) // pieces
     chunks = [ordered[i:i + size] for i in range(0, len(ordered), size)]
@@ -36,7 +36,7 @@ def _land(df, folder, order, pieces=4):
 
 def _run_twice(spark, df, order, tmp_path, start):
     landing = str(tmp_path / "landing")
-    chunks = _land(df, landing, order)
+    chunks = _land(df, order)
     half = len(chunks) // 2
     for c in chunks[:half]:
         c.coalesce(1).write.mode("append").parquet(landing)
