@@ -52,12 +52,21 @@ def text_words(text: str | Column) -> Column:
 
 
 def ngrams(words: str | Column, n: int = 2) -> Column:
-    """Runs of ``n`` consecutive words of an array, each joined by one space."""
+    """Runs of ``n`` consecutive words of an array, each joined by one space.
+
+    ``words`` should be a column reference rather than an expression: it is
+    referenced inside the lambdas, where Spark does not share repeated
+    subexpressions.
+    """
     if n < 1:
         raise ValueError("n must be at least 1")
     w = _col(words)
     if n == 1:
         return w
+    if n == 2:
+        rest = F.greatest(F.size(w) - 1, F.lit(0))
+        return F.zip_with(F.slice(w, 1, rest), F.slice(w, 2, rest),
+                          lambda a, b: F.concat(a, F.lit(" "), b))
     count = F.size(w) - (n - 1)
     grams = F.transform(F.sequence(F.lit(0), count - 1),
                         lambda i: F.array_join(F.slice(w, i + 1, n), " "))

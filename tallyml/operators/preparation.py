@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyml.operators.features import CategoryEncoder, LabelEncoder
-from tallyml.operators.records import clean_records, line_status, parse_records
+from tallyml.operators.records import clean_records, parse_records, with_line_status
 
 
 class RecordPreparation:
@@ -59,12 +59,13 @@ class RecordPreparation:
         ``bad_label``) or, for a well-formed line, ``missing_value`` (a ``?``
         in a numeric field or the label).
         """
-        encoded = self.encode(self.clean(lines, keep_text=True))
+        rejected = self.encode(self.clean(lines, keep_text=True)).where(~self._usable())
         numeric_pos = [self.fields.index(c) for c in self.numeric]
-        status = line_status(self.value, numeric_pos, self.fields.index(self.label),
-                             self.classes.classes, len(self.fields))
-        reason = F.when(status.isin("ok", "long"), F.lit("missing_value")).otherwise(status)
-        return encoded.where(~self._usable()).select(*self.keys, reason.alias("reason"), self.value)
+        checked = with_line_status(rejected.select(*self.keys, self.value), numeric_pos,
+                                   self.fields.index(self.label), self.classes.classes, len(self.fields),
+                                   self.value, "_status")
+        reason = F.when(F.col("_status").isin("ok", "long"), F.lit("missing_value")).otherwise(F.col("_status"))
+        return checked.select(*self.keys, reason.alias("reason"), self.value)
 
     def feature_columns(self) -> list[str]:
         """Vector order: numeric fields first, then the categorical codes."""

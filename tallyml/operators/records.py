@@ -16,12 +16,23 @@ from tallyml.functions.records import (MISSING, PLAIN_NUMBER, field, is_record_l
                                        strip_one_dot, strip_trailing)
 
 
+def computed_once(df: DataFrame, keep: list[str], columns: dict[str, Column]) -> DataFrame:
+    """``keep`` plus ``columns``, the latter produced by a one-row generator.
+
+    Later filters on these columns cannot be pushed below the generator, so
+    Catalyst never substitutes their expressions back into a filter on the
+    raw line: each line is split once, however many checks read its pieces.
+    """
+    row = F.struct(*[c.alias(n) for n, c in columns.items()])
+    return df.select(*keep, F.inline(F.array(row)))
+
+
 def parse_records(lines: DataFrame, names: list[str], value: str = "value",
                   keys: list[str] | None = None) -> DataFrame:
     """Named string fields of every record line: ``keys..., names...``."""
     keys = list(keys or [])
     trimmed = lines.select(*keys, strip_trailing(value).alias("_t")).where(is_record_line("_t"))
-    pieces = trimmed.select(*keys, split_fields("_t").alias("_p"))
+    pieces = computed_once(trimmed, keys, {"_p": split_fields("_t")})
     return pieces.select(*keys, *[field("_p", i).alias(n) for i, n in enumerate(names)])
 
 
@@ -48,27 +59,31 @@ def clean_records(parsed: DataFrame, fields: list[str], numeric: list[str],
     return parsed.select(*out)
 
 
-def line_status(value: str | Column, numeric_positions: list[int], label_position: int,
-                labels: list[str], width: int) -> Column:
-    """The first defect of a raw line, or ``ok``.
+def with_line_status(df: DataFrame, numeric_positions: list[int], label_position: int,
+                     labels: list[str], width: int, value: str = "value", name: str = "status") -> DataFrame:
+    """Add the first defect of each raw line, or ``ok``, as column ``name``.
 
     In order: ``blank``, ``comment``, ``short`` (fewer than ``width`` pieces),
     ``long`` (more), ``bad_number`` (a numeric piece that is neither ``?`` nor
     a plain number), ``bad_label`` (the label piece, one trailing '.' off, is
-    not a known class), else ``ok``.
+    not a known class), else ``ok``. The trimmed line and its pieces are
+    computed once as columns and the checks read those.
     """
-    t = strip_trailing(value)
-    p = split_fields(t)
-    n = F.size(p)
+    cols = df.columns
+    trimmed = strip_trailing(value)
+    pieces = computed_once(df, cols, {"_t": trimmed, "_p": split_fields(trimmed)})
+    p = F.col("_p")
     bad_number = F.lit(False)
     for i in numeric_positions:
         piece = field(p, i)
         bad_number = bad_number | ~((piece == MISSING) | piece.rlike(PLAIN_NUMBER))
     label_piece = strip_one_dot(field(p, label_position))
-    return (F.when(F.length(t) == 0, "blank")
-            .when(t.startswith("|"), "comment")
-            .when(n < width, "short")
-            .when(n > width, "long")
-            .when(bad_number, "bad_number")
-            .when(~label_piece.isin(*labels), "bad_label")
-            .otherwise("ok"))
+    t, n = F.col("_t"), F.size(p)
+    status = (F.when(F.length(t) == 0, "blank")
+              .when(t.startswith("|"), "comment")
+              .when(n < width, "short")
+              .when(n > width, "long")
+              .when(bad_number, "bad_number")
+              .when(~label_piece.isin(*labels), "bad_label")
+              .otherwise("ok"))
+    return pieces.select(*cols, status.alias(name))

@@ -110,18 +110,19 @@ def ngram_counts(df: DataFrame, text: str = "text", n: int = 2, by: list[str] |
                  name: str = "ngram", stop_words: "StopWords | None" = None) -> DataFrame:
     """Exact count of every run of ``n`` adjacent words within a line.
 
-    The n-grams are built on each line's word array and flattened per text,
-    so a single generator feeds one partial/final aggregation: one shuffle in
-    total. With ``stop_words`` the listed words are removed from each line
-    first and the n-grams bridge them.
+    Each text is cut into lines and each line's word array is computed once
+    as a column; the n-grams are built on that array and exploded into one
+    partial/final aggregation: one shuffle in total. With ``stop_words`` the
+    listed words are removed from each line first and the n-grams bridge
+    them.
     """
     by = list(by or [])
     if stop_words is not None and stop_words.inline is None:
         return _ngram_counts_after_join(df, text, n, by, name, stop_words)
     inline = stop_words.inline if stop_words is not None else []
-    grams = F.flatten(F.transform(split_lines(text),
-                                  lambda line: ngrams(without_words(line_words(line), inline), n)))
-    return (df.select(*by, F.explode(grams).alias(name))
+    lines = df.select(*by, F.explode(split_lines(text)).alias("_line"))
+    words_per_line = lines.select(*by, without_words(line_words("_line"), inline).alias("_w"))
+    return (words_per_line.select(*by, F.explode(ngrams("_w", n)).alias(name))
             .groupBy(*by, name).agg(F.count(F.lit(1)).alias("count")))
 
 

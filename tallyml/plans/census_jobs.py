@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyml.operators.features import unpivot_strings, category_vocabulary, vector_long_form
 from tallyml.operators.preparation import RecordPreparation
-from tallyml.operators.records import clean_records, line_status, parse_records
+from tallyml.operators.records import clean_records, parse_records, with_line_status
 from tallyml.functions.records import is_record_line, strip_trailing
 from tallyml.session import run_folder
 from tallyml.sources.records import (CENSUS_CATEGORICAL, CENSUS_FIELDS, CENSUS_LABEL,
@@ -120,10 +120,8 @@ def census_line_validation(spark: SparkSession, data_dir: str, quarantine_path:
     text, to a quarantine table (``quarantine_path``, by default a new folder
     under the checkpoint folder).
     """
-    lines = _lines(spark, data_dir)
-    status = line_status("value", [CENSUS_FIELDS.index(f) for f in CENSUS_NUMERIC],
-                         CENSUS_FIELDS.index(CENSUS_LABEL), CENSUS_CLASSES, len(CENSUS_FIELDS))
-    checked = lines.select(*KEYS, status.alias("status"), "value")
+    checked = with_line_status(_lines(spark, data_dir), [CENSUS_FIELDS.index(f) for f in CENSUS_NUMERIC],
+                               CENSUS_FIELDS.index(CENSUS_LABEL), CENSUS_CLASSES, len(CENSUS_FIELDS))
     path = quarantine_path or run_folder(spark, "census_line_validation") + "/quarantine"
     write_table(checked.where(F.col("status") != "ok"), path)
     return checked.select(*KEYS, "status")
