@@ -9,13 +9,23 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = True) -> DataFrame:
     """Read the parquet table ``name`` from ``data_dir``.
 
-    Only the columns a job selects are read (Catalyst prunes the scan) and
-    filters on plain columns are pushed into the parquet reader.
+    Only the columns a job selects are read (Catalyst prunes the scan below
+    any repartition) and filters on plain columns are pushed into the
+    parquet reader. With ``spread``, a table whose files give fewer input
+    splits than the session's default parallelism (a small table stored as
+    one row group) is spread round-robin over that many partitions, so the
+    parsing that follows the scan uses every core; a large table already has
+    enough splits and is read as it is, without a shuffle.
     """
-    return spark.read.parquet(table_path(data_dir, name))
+    df = spark.read.parquet(table_path(data_dir, name))
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet",
