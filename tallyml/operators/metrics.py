@@ -99,27 +99,30 @@ def score_ladder(scored: DataFrame, by: list[str], score: str = "score", label:
     ``pos_ge``/``neg_ge`` those scoring at or above it, ``point`` the score's
     1-based position from the highest, and ``P``, ``Q``, ``D`` the group's
     positives, negatives and distinct scores. With ``weight`` each row counts
-    that many times.
+    that many times. With no ``by`` the whole input is one group.
     """
+    if not by:
+        whole = score_ladder(scored.withColumn("_all", F.lit(0)), ["_all"], score, label, positive,
+                             negative, rows_per_bucket, weight)
+        return whole.drop("_all")
     lab = F.col(label)
     w = F.col(weight).cast("long") if weight else F.lit(1).cast("long")
     agg = (scored.where(F.col(score).isNotNull())
            .groupBy(*by, F.col(score).alias("score"))
            .agg(F.sum(F.when(lab == positive, w).otherwise(0)).alias("pos"),
                 F.sum(F.when(lab == negative, w).otherwise(0)).alias("neg")))
-    fractions = [i / MAX_BUCKETS for i in range(1, MAX_BUCKETS)]
-    stats = agg.groupBy(*by).agg(
-        F.count(F.lit(1)).alias("D"), F.sum("pos").alias("P"), F.sum("neg").alias("Q"),
-        F.when(F.count(F.lit(1)) > rows_per_bucket,
-               F.percentile_approx("score", fractions, 10_000)).alias("_cuts"))
-    collected = stats.limit(MAX_GROUPS + 1).collect()
-    if len(collected) > MAX_GROUPS:
+    totals = agg.groupBy(*by).agg(F.count(F.lit(1)).alias("D"), F.sum("pos").alias("P"),
+                                  F.sum("neg").alias("Q"))
+    shape = totals.agg(F.count(F.lit(1)).alias("groups"), F.max("D").alias("largest")).first()
+    if shape["groups"] > MAX_GROUPS:
         raise ValueError(f"more than {MAX_GROUPS} groups to evaluate")
-    spark = scored.sparkSession
-    group_schema = agg.select(*by, F.lit(0).cast("long").alias("D"), F.lit(0).cast("long").alias("P"),
-                              F.lit(0).cast("long").alias("Q")).schema
-    totals = spark.createDataFrame([tuple(r[c] for c in by) + (r["D"], r["P"], r["Q"]) for r in collected],
-                                   group_schema)
+    collected = []
+    if (shape["largest"] or 0) > rows_per_bucket:
+        fractions = [i / MAX_BUCKETS for i in range(1, MAX_BUCKETS)]
+        big = totals.where(F.col("D") > rows_per_bucket).select(*by, "D")
+        collected = (join_on(agg, big, by, broadcast_right=True).groupBy(*by)
+                     .agg(F.first("D").alias("D"), F.percentile_approx("score", fractions, 10_000).alias("_cuts"))
+                     .collect())
 
     # Score ranges for the groups too large for one task.
     bucket = F.lit(0)
@@ -138,7 +141,7 @@ def score_ladder(scored: DataFrame, by: list[str], score: str = "score", label:
         Window.unboundedPreceding, Window.currentRow)
     ladder = agg.select("*", F.sum("pos").over(down).alias("_pc"), F.sum("neg").over(down).alias("_nc"),
                         F.row_number().over(down).alias("_rc"))
-    if any(r["_cuts"] for r in collected):
+    if collected:
         per_bucket = agg.groupBy(*by, "_b").agg(F.sum("pos").alias("_bp"), F.sum("neg").alias("_bn"),
                                                 F.count(F.lit(1)).alias("_br"))
         above = Window.partitionBy(*by).orderBy(F.desc("_b")).rowsBetween(Window.unboundedPreceding, -1)
@@ -154,6 +157,7 @@ def score_ladder(scored: DataFrame, by: list[str], score: str = "score", label:
         ladder = ladder.select(*agg.columns, F.col("_pc").alias("pos_ge"), F.col("_nc").alias("neg_ge"),
                                F.col("_rc").cast("int").alias("point"))
     ladder = ladder.drop("_b")
+    # One row per group, at most MAX_GROUPS rows (checked above).
     return join_on(ladder, totals, by, broadcast_right=True)
 
 
@@ -162,13 +166,15 @@ def join_on(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inne
     """Join on ``keys`` with NULL matching NULL; the result keeps the left keys once.
 
     The right side's keys are renamed first, so the join also works when
-    both sides derive from the same DataFrame.
+    both sides derive from the same DataFrame. At least one key is needed.
     """
+    if not keys:
+        raise ValueError("join_on needs at least one key")
     renamed = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys],
                            *[c for c in right.columns if c not in keys])
     if broadcast_right:
         renamed = F.broadcast(renamed)
-    cond = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_r_{k}")) for k in keys], F.lit(True))
+    cond = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_r_{k}")) for k in keys])
     return left.join(renamed, cond, how).drop(*[f"_r_{k}" for k in keys])
 
 

@@ -43,6 +43,10 @@ def test_auc_of_constant_score_is_half(spark):
     assert M.roc_auc(df, ["model"]).first().auc == 0.5
 
 
+def test_ungrouped_auc(spark, example):
+    assert round(M.roc_auc(example, []).first().auc, 6) == 0.854167
+
+
 def test_auc_null_without_a_class(spark):
     df = spark.createDataFrame([("m", 1.0, 0.3), ("m", 1.0, 0.4)], "model string, label double, score double")
     assert M.roc_auc(df, ["model"]).first().auc is None
