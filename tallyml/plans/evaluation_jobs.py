@@ -15,7 +15,7 @@ from tallyml.functions.records import field, is_record_line, null_if_missing, sp
 from tallyml.operators import metrics as M
 from tallyml.session import run_folder
 from tallyml.sources.records import CENSUS_FIELDS
-from tallyml.sources.tables import read_table, write_table
+from tallyml.sources.tables import read_latest, read_table, write_version
 
 BY_MODEL = ["model"]
 
@@ -137,13 +137,14 @@ def model_metrics(scored: DataFrame, by: list[str]) -> DataFrame:
 def model_metrics_report(spark: SparkSession, data_dir: str, report_path: str | None = None) -> DataFrame:
     """The per-model report, written as a typed table and read back.
 
-    The table at ``report_path`` (by default a new folder under the
-    checkpoint folder) is replaced if it exists.
+    The report becomes the newest version of the table at ``report_path``
+    (by default a new folder under the checkpoint folder), replacing any
+    earlier report for readers.
     """
     report = model_metrics(_scores(spark, data_dir), BY_MODEL)
     path = report_path or run_folder(spark, "model_metrics_report") + "/report"
-    write_table(report, path)
-    return spark.read.parquet(path)
+    write_version(report, path)
+    return read_latest(spark, path)
 
 
 MODEL_METRICS_REPORT_SQL = "WITH " + _pairwise_auc_sql("score", "auc") + "," + \

@@ -21,7 +21,7 @@ from tallyml.plans.census_jobs import prepare_census
 from tallyml.plans.evaluation_jobs import model_metrics
 from tallyml.session import run_folder
 from tallyml.sources.records import CENSUS_CATEGORICAL, CENSUS_NUMERIC
-from tallyml.sources.tables import write_table
+from tallyml.sources.tables import read_latest, write_table, write_version
 
 FEATURES = CENSUS_NUMERIC + CENSUS_CATEGORICAL
 
@@ -170,14 +170,15 @@ def model_comparison_job(spark: SparkSession, data_dir: str, report_path: str |
     """Tune both families, score the same test rows and write the comparison report.
 
     ``model, auc, accuracy, weighted_f1, weighted_precision, weighted_tpr,
-    weighted_fpr``; the report table at ``report_path`` is replaced if present.
+    weighted_fpr``; the report becomes the newest version of the table at
+    ``report_path``, replacing any earlier report for readers.
     """
     scored = _both_models(spark, data_dir)
     report = model_metrics(scored, ["model"]).select(
         "model", "auc", "accuracy", "weighted_f1", "weighted_precision", "weighted_tpr", "weighted_fpr")
     path = report_path or run_folder(spark, "model_comparison") + "/report"
-    write_table(report, path)
-    return spark.read.parquet(path)
+    write_version(report, path)
+    return read_latest(spark, path)
 
 
 def test_roc_curves_job(spark: SparkSession, data_dir: str) -> DataFrame:

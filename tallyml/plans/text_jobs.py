@@ -338,3 +338,36 @@ def approx_top_words(spark: SparkSession, data_dir: str, k: int = 20,
     exact = (toks.where(F.col("word").isin(*proposed)).groupBy("word")
              .agg(F.count(F.lit(1)).cast("double").alias("count")))
     return T.top_k(exact, "word", k).select("rank", "word", "count")
+
+
+# ---------------------------------------------------------------- per-group views
+
+def word_counts_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word counts per posting client as stored (NULL its own group): ``source, word, count``."""
+    return T.word_counts(_posts(spark, data_dir, "source", "text"), "text", by=["source"])
+
+
+WORD_COUNTS_BY_SOURCE_SQL = "WITH " + _LINES_CTE + \
+    "SELECT source, word, CAST(count(*) AS BIGINT) AS count FROM tokens_ GROUP BY source, word"
+
+
+def top_bigrams_per_account(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each account's 20 most frequent within-line bigrams: ``account_id, rank, bigram, count``.
+
+    Stop words are kept, as in the bigram job. The per-account limit runs on
+    every partition before the shuffle by account, so a hot account sends at
+    most 20 pairs per upstream partition to its final task.
+    """
+    counts = T.ngram_counts(_posts(spark, data_dir, "account_id", "text"), "text", 2,
+                            by=["account_id"], name="bigram")
+    return T.top_k(counts, "bigram", 20, by=["account_id"]).select("account_id", "rank", "bigram", "count")
+
+
+TOP_BIGRAMS_PER_ACCOUNT_SQL = "WITH " + _LINES_CTE + r""",
+c AS (SELECT account_id, g AS bigram, CAST(count(*) AS BIGINT) AS count
+      FROM (SELECT account_id, unnest(list_transform(range(1, len(w)), lambda i: w[i] || ' ' || w[i + 1])) AS g
+            FROM lw_)
+      GROUP BY 1, 2),
+r AS (SELECT account_id, CAST(row_number() OVER (PARTITION BY account_id ORDER BY count DESC, bigram)
+                              AS INTEGER) AS rank, bigram, count FROM c)
+SELECT * FROM r WHERE rank <= 20"""

@@ -1,8 +1,12 @@
-"""Parquet tables addressed as ``<folder>/<name>.parquet``."""
+"""Parquet tables addressed as ``<folder>/<name>.parquet``, and table writers."""
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -29,9 +33,28 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Tru
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet",
-                mode: str = "overwrite", partition_by: list[str] | None = None) -> None:
-    """Write ``df`` as a typed table; ``overwrite`` replaces an earlier version."""
+                mode: str = "errorifexists", partition_by: list[str] | None = None) -> None:
+    """Write ``df`` as a typed table at a new ``path`` (an existing one is an error)."""
     writer = df.write.format(fmt).mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
+
+
+def write_version(df: DataFrame, table: str) -> str:
+    """Add ``df`` as the newest version of ``table`` and return the version.
+
+    Each version goes to its own ``version=<time>-<id>`` folder, so a new
+    report replaces the previous one for readers of :func:`read_latest`
+    while nothing already written is deleted.
+    """
+    version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    df.write.parquet(f"{table.rstrip('/')}/version={version}")
+    return version
+
+
+def read_latest(spark: SparkSession, table: str) -> DataFrame:
+    """The newest version of a table written with :func:`write_version`."""
+    versions = spark.read.parquet(table)
+    newest = versions.agg(F.max("version")).first()[0]
+    return versions.where(F.col("version") == newest).drop("version")

@@ -13,7 +13,7 @@ EXACT = ["text_lines", "post_tokens", "next_word_pairs", "content_tokens", "lett
          "letter_counts_by_source", "word_counts", "word_counts_top30", "word_counts_by_month",
          "word_post_frequency", "bigram_counts", "bigram_counts_top30", "trigram_counts",
          "content_bigram_counts", "top_content_words", "top_words_per_account", "post_token_stats",
-         "corpus_summary"]
+         "corpus_summary", "word_counts_by_source", "top_bigrams_per_account"]
 
 SAMPLE = [
     "crazy           @crazy fox jumped      over the fence",
