@@ -108,3 +108,50 @@ def test_late_rows_are_dropped_after_watermark(spark, tmp_path):
     assert set(out.columns) == {"window_start", "window_end", "word", "count"}
     # The copy written three days earlier arrives last, far behind the watermark.
     assert out.where(F.col("window_start") < F.lit(dt.datetime(2020, 1, 1))).count() == 0
+
+
+def _census_like(spark, n, offset):
+    # Made-up record lines for the test: three numeric fields, two categories, a label.
+    rows = []
+    for i in range(n):
+        a = 20 + (i * 7) % 50
+        b = "?" if i % 11 == 0 else ["x", "y", "z"][i % 3]
+        c = "n/a" if i % 13 == 0 else str((i * 31) % 1000)
+        label = "hi" if (a > 45) != (i % 17 == 0) else "lo"
+        if offset:
+            label += "."
+        rows.append((offset + i, f"{a}, {b}, {c}, {'p' if i % 2 else 'q'}, {label}"))
+    rows.append((offset + n, "| comment"))
+    rows.append((offset + n + 1, "1, x"))
+    return spark.createDataFrame(rows, "line_id long, value string")
+
+
+def test_census_preparation_stream_equals_batch(spark, tmp_path):
+    from tallyml.operators.preparation import RecordPreparation
+    fields, numeric, categorical = ["a", "b", "c", "d", "y"], ["a", "c"], ["b", "d"]
+    train = _census_like(spark, 200, 0)
+    test = _census_like(spark, 120, 10_000)
+    prep = RecordPreparation(train, fields, numeric, categorical, "y", keys=["line_id"])
+    prepared, quarantine, ck = str(tmp_path / "prepared"), str(tmp_path / "quarantine"), str(tmp_path / "ck")
+    _run_twice(spark, test, "line_id", tmp_path,
+               lambda s: S.start_census_preparation(s, prep, prepared, quarantine, ck))
+    assert sorted(S.prepared_rows(spark, prepared).collect()) == sorted(prep.prepare(test).collect())
+    rejected = S.prepared_rows(spark, quarantine)
+    assert sorted(rejected.collect()) == sorted(prep.rejected(test).collect())
+    assert rejected.count() > 0
+
+
+def test_census_scoring_stream(spark, tmp_path):
+    from tallyml.operators import models as ML
+    from tallyml.operators.preparation import RecordPreparation
+    fields, numeric, categorical = ["a", "b", "c", "d", "y"], ["a", "c"], ["b", "d"]
+    train = _census_like(spark, 300, 0)
+    test = _census_like(spark, 100, 10_000)
+    prep = RecordPreparation(train, fields, numeric, categorical, "y", keys=["line_id"])
+    model = ML.training_pipeline(prep.feature_columns(), ML.forest(numTrees=5, maxBins=8)).fit(prep.prepare(train))
+    path, ck = str(tmp_path / "scores"), str(tmp_path / "ck")
+    _run_twice(spark, test, "line_id", tmp_path,
+               lambda s: S.start_census_scoring(s, prep, model, path, ck))
+    got = sorted(spark.read.parquet(path).collect())
+    want = sorted(ML.score(model, prep.prepare(test), ["line_id"]).collect())
+    assert got == want and len(got) == prep.prepare(test).count()
