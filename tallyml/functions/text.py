@@ -73,18 +73,6 @@ def ngrams(words: str | Column, n: int = 2) -> Column:
     return F.when(count > 0, grams).otherwise(F.array().cast("array<string>"))
 
 
-def count_ngrams_in_lines(lines: str | Column, n: int) -> Column:
-    """Number of within-line n-grams of a text given as an array of lines."""
-    return F.aggregate(
-        _col(lines), F.lit(0).cast("long"),
-        lambda acc, line: acc + F.greatest(F.size(line_words(line)) - (n - 1), F.lit(0)))
-
-
-def lines_with_words(lines: str | Column) -> Column:
-    """Number of lines (of an array of lines) that contain at least one word."""
-    return F.size(F.filter(_col(lines), lambda line: F.size(line_words(line)) > 0))
-
-
 def without_words(words: str | Column, stop_words: list[str]) -> Column:
     """``words`` minus every element equal to a listed word.
 

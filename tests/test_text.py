@@ -159,3 +159,11 @@ def test_next_word_law(spark, sf001):
     pairs = J.next_word_pairs(spark, sf001).where("next_word IS NOT NULL")
     grams = pairs.select(F.concat_ws(" ", "word", "next_word").alias("bigram")).groupBy("bigram").count()
     assert sorted(grams.collect()) == sorted(J.bigram_counts(spark, sf001).collect())
+
+
+def test_window_pairing_equals_array_pairing(spark):
+    posts = _posts(spark, SAMPLE + ["one two\nthree four five", "", None, "solo"])
+    by_window = T.with_next_word(T.tokenize(posts, keys=["post_id"]), ["post_id"])
+    by_array = T.next_word_pairs(posts, keys=["post_id"])
+    cols = ["post_id", "line_no", "pos", "word", "next_word"]
+    assert sorted(by_window.select(*cols).collect()) == sorted(by_array.select(*cols).collect())
