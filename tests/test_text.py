@@ -167,3 +167,13 @@ def test_window_pairing_equals_array_pairing(spark):
     by_array = T.next_word_pairs(posts, keys=["post_id"])
     cols = ["post_id", "line_no", "pos", "word", "next_word"]
     assert sorted(by_window.select(*cols).collect()) == sorted(by_array.select(*cols).collect())
+
+
+def test_read_lines_from_text_files(spark, tmp_path):
+    from tallyml.sources.lines import read_lines
+    path = tmp_path / "lines.txt"
+    path.write_bytes(b"Crazy fox\r\njumped\rover\n\nthe fence\n")
+    lines = [r.value for r in read_lines(spark, str(path)).collect()]
+    assert lines == ["Crazy fox", "jumped", "over", "", "the fence"]
+    counts = _as_dict(T.word_counts(read_lines(spark, str(path)), "value"), "word")
+    assert counts == {"crazy": 1, "fox": 1, "jumped": 1, "over": 1, "the": 1, "fence": 1}
