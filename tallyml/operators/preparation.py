@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyml.operators.features import CategoryEncoder, LabelEncoder
-from tallyml.operators.records import clean_records, parse_records, with_line_status
+from tallyml.operators.records import clean_records, parse_records, status_of_pieces
 
 
 class RecordPreparation:
@@ -52,20 +52,27 @@ class RecordPreparation:
         encoded = self.encode(self.clean(lines))
         return encoded.where(self._usable()).select(*self.keys, *self.numeric, *self.categorical, "label")
 
-    def rejected(self, lines: DataFrame) -> DataFrame:
-        """Record lines that :meth:`prepare` leaves out: ``keys..., reason, value``.
+    def encode_all(self, lines: DataFrame) -> DataFrame:
+        """Every record line in one pass: the model columns plus ``reason`` and ``value``.
 
-        The reason is the line's first defect (``short``, ``bad_number``,
-        ``bad_label``) or, for a well-formed line, ``missing_value`` (a ``?``
-        in a numeric field or the label).
+        ``reason`` is NULL for a model-ready row; otherwise it is the line's
+        first defect (``short``, ``bad_number``, ``bad_label``) or, for a
+        well-formed line, ``missing_value`` (a ``?`` in a numeric field or the
+        label), and ``value`` keeps the raw line. The line is split once and
+        the reason is read from those pieces.
         """
-        rejected = self.encode(self.clean(lines, keep_text=True)).where(~self._usable())
-        numeric_pos = [self.fields.index(c) for c in self.numeric]
-        checked = with_line_status(rejected.select(*self.keys, self.value), numeric_pos,
-                                   self.fields.index(self.label), self.classes.classes, len(self.fields),
-                                   self.value, "_status")
-        reason = F.when(F.col("_status").isin("ok", "long"), F.lit("missing_value")).otherwise(F.col("_status"))
-        return checked.select(*self.keys, reason.alias("reason"), self.value)
+        parsed = parse_records(lines, self.fields, self.value, self.keys + [self.value], keep_pieces=True)
+        encoded = self.encode(clean_records(parsed, self.fields, self.numeric, self.label))
+        status = status_of_pieces(F.col("_t"), F.col("_p"), [self.fields.index(c) for c in self.numeric],
+                                  self.fields.index(self.label), self.classes.classes, len(self.fields))
+        usable = self._usable()
+        reason = F.when(~usable, F.when(status.isin("ok", "long"), F.lit("missing_value")).otherwise(status))
+        return encoded.select(*self.keys, *self.numeric, *self.categorical, "label", reason.alias("reason"),
+                              F.when(~usable, F.col(self.value)).alias(self.value))
+
+    def rejected(self, lines: DataFrame) -> DataFrame:
+        """Record lines that :meth:`prepare` leaves out: ``keys..., reason, value``."""
+        return self.encode_all(lines).where(F.col("reason").isNotNull()).select(*self.keys, "reason", self.value)
 
     def feature_columns(self) -> list[str]:
         """Vector order: numeric fields first, then the categorical codes."""

@@ -28,12 +28,17 @@ def computed_once(df: DataFrame, keep: list[str], columns: dict[str, Column]) ->
 
 
 def parse_records(lines: DataFrame, names: list[str], value: str = "value",
-                  keys: list[str] | None = None) -> DataFrame:
-    """Named string fields of every record line: ``keys..., names...``."""
+                  keys: list[str] | None = None, keep_pieces: bool = False) -> DataFrame:
+    """Named string fields of every record line: ``keys..., names...``.
+
+    With ``keep_pieces`` the trimmed line ``_t`` and all its pieces ``_p``
+    are kept too, for checks that need more than the named fields.
+    """
     keys = list(keys or [])
     trimmed = lines.select(*keys, strip_trailing(value).alias("_t")).where(is_record_line("_t"))
-    pieces = computed_once(trimmed, keys, {"_p": split_fields("_t")})
-    return pieces.select(*keys, *[field("_p", i).alias(n) for i, n in enumerate(names)])
+    pieces = computed_once(trimmed, keys + ["_t"], {"_p": split_fields("_t")})
+    extra = ["_t", "_p"] if keep_pieces else []
+    return pieces.select(*keys, *[field("_p", i).alias(n) for i, n in enumerate(names)], *extra)
 
 
 def clean_records(parsed: DataFrame, fields: list[str], numeric: list[str],
@@ -72,18 +77,23 @@ def with_line_status(df: DataFrame, numeric_positions: list[int], label_position
     cols = df.columns
     trimmed = strip_trailing(value)
     pieces = computed_once(df, cols, {"_t": trimmed, "_p": split_fields(trimmed)})
-    p = F.col("_p")
+    status = status_of_pieces(F.col("_t"), F.col("_p"), numeric_positions, label_position, labels, width)
+    return pieces.select(*cols, status.alias(name))
+
+
+def status_of_pieces(trimmed: Column, pieces: Column, numeric_positions: list[int], label_position: int,
+                     labels: list[str], width: int) -> Column:
+    """The status of :func:`with_line_status` from an already trimmed and split line."""
     bad_number = F.lit(False)
     for i in numeric_positions:
-        piece = field(p, i)
+        piece = field(pieces, i)
         bad_number = bad_number | ~((piece == MISSING) | piece.rlike(PLAIN_NUMBER))
-    label_piece = strip_one_dot(field(p, label_position))
-    t, n = F.col("_t"), F.size(p)
-    status = (F.when(F.length(t) == 0, "blank")
-              .when(t.startswith("|"), "comment")
-              .when(n < width, "short")
-              .when(n > width, "long")
-              .when(bad_number, "bad_number")
-              .when(~label_piece.isin(*labels), "bad_label")
-              .otherwise("ok"))
-    return pieces.select(*cols, status.alias(name))
+    label_piece = strip_one_dot(field(pieces, label_position))
+    n = F.size(pieces)
+    return (F.when(F.length(trimmed) == 0, "blank")
+            .when(trimmed.startswith("|"), "comment")
+            .when(n < width, "short")
+            .when(n > width, "long")
+            .when(bad_number, "bad_number")
+            .when(~label_piece.isin(*labels), "bad_label")
+            .otherwise("ok"))

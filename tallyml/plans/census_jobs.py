@@ -302,21 +302,23 @@ CENSUS_LABEL_INDEX_SQL = "WITH " + _CLEAN_CTE + "SELECT split, line_id, income,
 def prepare_census(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> dict:
     """Fit codes on train, prepare both splits and write them with a quarantine.
 
-    Writes ``<out_dir>/prepared`` (partitioned by split) and
-    ``<out_dir>/quarantine`` (rejected record lines with a reason), then
-    reads the prepared table back, so later stages start from files rather
-    than from the parsing lineage. Returns the paths, the fitted preparation
-    and the prepared DataFrame.
+    The raw lines are read, parsed and encoded once and written as one table
+    ``<out_dir>/records`` partitioned by ``split`` and ``kind``: the
+    prepared rows and the quarantine (rejected record lines with a reason
+    and their text) are its two halves, read back by partition pruning, so
+    later stages start from files rather than from the parsing lineage.
+    Returns the fitted preparation, the folder, and both DataFrames.
     """
     out_dir = out_dir or run_folder(spark, "census_preparation")
     prep = census_preparation_fit(spark, data_dir)
-    lines = _lines(spark, data_dir)
-    write_table(prep.prepare(lines), f"{out_dir}/prepared", partition_by=["split"])
-    write_table(prep.rejected(lines), f"{out_dir}/quarantine", partition_by=["split"])
-    prepared = spark.read.parquet(f"{out_dir}/prepared")
+    kind = F.when(F.col("reason").isNull(), F.lit("prepared")).otherwise(F.lit("rejected"))
+    records = prep.encode_all(_lines(spark, data_dir)).withColumn("kind", kind)
+    write_table(records, f"{out_dir}/records", partition_by=["split", "kind"])
+    written = spark.read.parquet(f"{out_dir}/records")
     cols = KEYS + CENSUS_NUMERIC + CENSUS_CATEGORICAL + ["label"]
-    return {"prepared": prepared.select(*cols), "preparation": prep, "out_dir": out_dir,
-            "quarantine": spark.read.parquet(f"{out_dir}/quarantine")}
+    return {"prepared": written.where(F.col("kind") == "prepared").select(*cols), "preparation": prep,
+            "out_dir": out_dir,
+            "quarantine": written.where(F.col("kind") == "rejected").select(*KEYS, "reason", "value")}
 
 
 def census_preparation(spark: SparkSession, data_dir: str) -> DataFrame:
