@@ -13,22 +13,41 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+# Largest table (in bytes of its files) that is spread over the cores before
+# parsing when its files give fewer splits than there are cores.
+SPREAD_MAX_BYTES = 1 << 30
+
+
+def _total_bytes(spark: SparkSession, paths: list[str]) -> int:
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    total = 0
+    for p in paths:
+        hpath = jvm.org.apache.hadoop.fs.Path(p)
+        total += hpath.getFileSystem(conf).getFileStatus(hpath).getLen()
+    return total
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = True) -> DataFrame:
     """Read the parquet table ``name`` from ``data_dir``.
 
     Only the columns a job selects are read (Catalyst prunes the scan below
     any repartition) and filters on plain columns are pushed into the
-    parquet reader. With ``spread``, a table whose files give fewer input
-    splits than the session's default parallelism (a small table stored as
-    one row group) is spread round-robin over that many partitions, so the
-    parsing that follows the scan uses every core; a large table already has
-    enough splits and is read as it is, without a shuffle.
+    parquet reader. With ``spread``, a small table (at most
+    ``SPREAD_MAX_BYTES``) whose files give fewer input splits than the
+    session's default parallelism - one stored as a single row group, say -
+    is spread round-robin over that many partitions, so the parsing that
+    follows the scan uses every core. Larger tables are read as they are:
+    their splits already spread the work and a shuffle of the raw input
+    would cost more than it saves.
     """
     df = spark.read.parquet(table_path(data_dir, name))
     if spread:
         cores = spark.sparkContext.defaultParallelism
         if df.rdd.getNumPartitions() < cores:
-            df = df.repartition(cores)
+            files = df.inputFiles()
+            if len(files) <= cores and _total_bytes(spark, files) <= SPREAD_MAX_BYTES:
+                df = df.repartition(cores)
     return df
 
 
