@@ -40,33 +40,37 @@ def category_vocabulary(train: DataFrame, fields: list[str]) -> DataFrame:
     return counts.withColumn("code", (F.row_number().over(w) - 1).cast("double"))
 
 
+def fitted_vocabulary(train: DataFrame, fields: list[str], max_values: int = MAX_VALUES_PER_FIELD
+                      ) -> dict[str, list[str]]:
+    """Per field, its non-null training values in code order.
+
+    One aggregation over all fields (:func:`category_vocabulary`) and one
+    collect of at most ``max_values`` values per field; a larger field is an
+    error rather than an unbounded transfer to the driver.
+    """
+    limit = max_values * len(fields)
+    rows = category_vocabulary(train, fields).select("field", "value", "code").limit(limit + 1).collect()
+    labels: dict[str, list[str]] = {f: [] for f in fields}
+    for r in sorted(rows, key=lambda r: (r["field"], r["code"])):
+        labels[r["field"]].append(r["value"])
+    too_big = {f: len(v) for f, v in labels.items() if len(v) > max_values}
+    if too_big or len(rows) > limit:
+        raise ValueError(f"fields exceed {max_values} distinct values: {too_big}")
+    return labels
+
+
 class CategoryEncoder:
     """Maps categorical fields to train-fitted codes; NULL and unseen values get K.
 
-    Fitting runs one aggregation (:func:`category_vocabulary`), checks each
-    field's size and builds one ``StringIndexerModel`` per field from the
-    ordered values.
-    The indexer gives its outputs nominal ML metadata, which tree learners
-    need to split a code as an unordered category.
+    Built from each field's values in code order (see :func:`fitted_vocabulary`)
+    as one ``StringIndexerModel`` per field. The indexer gives its outputs
+    nominal ML metadata, which tree learners need to split a code as an
+    unordered category.
     """
 
-    def __init__(self, train: DataFrame, fields: list[str], suffix: str = "_code",
-                 max_values: int = MAX_VALUES_PER_FIELD):
-        self.fields = list(fields)
+    def __init__(self, labels: dict[str, list[str]], suffix: str = "_code"):
+        self.fields = list(labels)
         self.suffix = suffix
-        self.vocabulary = category_vocabulary(train, self.fields)
-        # One bounded collect: at most max_values entries per field are allowed.
-        limit = max_values * len(self.fields)
-        rows = self.vocabulary.select("field", "value", "code").limit(limit + 1).collect()
-        sizes = {}
-        for r in rows:
-            sizes[r["field"]] = sizes.get(r["field"], 0) + 1
-        too_big = {f: n for f, n in sizes.items() if n > max_values}
-        if too_big or len(rows) > limit:
-            raise ValueError(f"categorical fields exceed {max_values} distinct values: {too_big}")
-        labels = {f: [] for f in self.fields}
-        for r in sorted(rows, key=lambda r: (r["field"], r["code"])):
-            labels[r["field"]].append(r["value"])
         self.labels = [labels[f] for f in self.fields]
         # One single-column model per field: each keeps its own K (a
         # multi-column model built from Python pads every field to the longest).
@@ -74,6 +78,12 @@ class CategoryEncoder:
                                                       handleInvalid="keep")
                        for f, v in zip(self.fields, self.labels)]
 
+    @classmethod
+    def fit(cls, train: DataFrame, fields: list[str], suffix: str = "_code",
+            max_values: int = MAX_VALUES_PER_FIELD) -> "CategoryEncoder":
+        """Codes by training count descending, ties by value ascending."""
+        return cls(fitted_vocabulary(train, fields, max_values), suffix)
+
     def cardinalities(self) -> dict[str, int]:
         """K for every field (codes run 0..K, K being NULL or unseen)."""
         return {f: len(v) for f, v in zip(self.fields, self.labels)}
@@ -93,26 +103,26 @@ class CategoryEncoder:
 
 
 class LabelEncoder:
-    """Train-fitted class codes: the most frequent class is 0.0, the next 1.0 ...
+    """Class codes: the most frequent training class is 0.0, the next 1.0 ...
 
-    Unseen and NULL classes map to NULL. With ``positive`` given, two classes
-    are pinned instead (the positive one gets 1.0).
+    Unseen and NULL classes map to NULL. With ``positive`` given, that class
+    is moved last, so in a two-class problem it gets 1.0.
     """
 
-    def __init__(self, train: DataFrame, column: str, max_classes: int = MAX_CLASSES,
-                 positive: str | None = None):
+    def __init__(self, column: str, classes: list[str], positive: str | None = None):
         self.column = column
-        counts = (train.where(F.col(column).isNotNull()).groupBy(column)
-                  .agg(F.count(F.lit(1)).alias("n")))
-        top = counts.orderBy(F.desc("n"), F.asc(column)).limit(max_classes + 1).collect()
-        if len(top) > max_classes:
-            raise ValueError(f"{column} has more than {max_classes} classes")
-        self.classes = [r[column] for r in top]
+        self.classes = list(classes)
         if positive is not None:
             if positive not in self.classes:
                 raise ValueError(f"positive class {positive!r} not in training data")
             self.classes = [c for c in self.classes if c != positive] + [positive]
 
+    @classmethod
+    def fit(cls, train: DataFrame, column: str, max_classes: int = MAX_CLASSES,
+            positive: str | None = None) -> "LabelEncoder":
+        classes = fitted_vocabulary(train, [column], max_classes)[column]
+        return cls(column, classes, positive)
+
     def code(self, column: str | None = None):
         c = F.col(column or self.column)
         expr = F.lit(None).cast("double")

@@ -7,15 +7,15 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyml.operators.features import CategoryEncoder, LabelEncoder
+from tallyml.operators.features import MAX_CLASSES, CategoryEncoder, LabelEncoder, fitted_vocabulary
 from tallyml.operators.records import clean_records, parse_records, status_of_pieces
 
 
 class RecordPreparation:
     """Parse, clean and encode raw record lines with codes fitted on train lines.
 
-    ``fit`` happens in the constructor: one aggregation for the category
-    vocabularies and one for the classes, both over the training lines only.
+    Fitting happens in the constructor: one aggregation over the training
+    lines only gives the category vocabularies and the classes.
     ``prepare`` then works on any lines (a batch or a stream) with those
     fixed codes: it is a pure projection and filter, so it never shuffles.
     """
@@ -27,8 +27,12 @@ class RecordPreparation:
         self.keys = list(keys or [])
         self.value = value
         train = self.clean(train_lines)
-        self.categories = CategoryEncoder(train, categorical)
-        self.classes = LabelEncoder(train, label)
+        # One aggregation over the training lines fits the categories and the classes.
+        vocab = fitted_vocabulary(train, categorical + [label])
+        if len(vocab[label]) > MAX_CLASSES:
+            raise ValueError(f"{label} has more than {MAX_CLASSES} classes")
+        self.categories = CategoryEncoder({f: vocab[f] for f in categorical})
+        self.classes = LabelEncoder(label, vocab[label])
 
     def clean(self, lines: DataFrame, keep_text: bool = False) -> DataFrame:
         """Typed records (see :func:`clean_records`), optionally with the raw text."""

@@ -37,7 +37,7 @@ def test_dirty_records(spark):
 
 def test_codes_fitted_on_train_only(spark):
     train = spark.createDataFrame([(v,) for v in ["b", "b", "a", "c", None, None, None]], "b string")
-    enc = CategoryEncoder(train, ["b"])
+    enc = CategoryEncoder.fit(train, ["b"])
     test = spark.createDataFrame([(v,) for v in ["c", "c", "c", "a", "z", None]], "b string")
     got = [r.b for r in enc.transform(test).collect()]
     assert got == [2.0, 2.0, 2.0, 1.0, 3.0, 3.0]
@@ -47,7 +47,7 @@ def test_codes_fitted_on_train_only(spark):
 
 def test_label_codes_put_majority_first(spark):
     train = spark.createDataFrame([(v,) for v in ["le50k"] * 3 + ["gt50k"] + [None]], "income string")
-    enc = LabelEncoder(train, "income")
+    enc = LabelEncoder.fit(train, "income")
     test = spark.createDataFrame([(v,) for v in ["gt50k", "le50k", "other", None]], "income string")
     assert [r[0] for r in test.select(enc.code()).collect()] == [1.0, 0.0, None, None]
 
