@@ -9,6 +9,7 @@ parameters, importances, scoring, comparison).
 
 from __future__ import annotations
 
+import logging
 import os
 import threading
 
@@ -30,6 +31,8 @@ FOREST_COLUMNS = {"numTrees": ("num_trees", "int"), "subsamplingRate": ("subsamp
 GBT_COLUMNS = {"maxIter": ("max_iter", "int"), "maxDepth": ("max_depth", "int"),
                "featureSubsetStrategy": ("feature_subset_strategy", "string")}
 
+log = logging.getLogger("tallyml")
+
 _lock = threading.RLock()
 _prepared: dict = {}
 _tuned: dict = {}
@@ -134,15 +137,20 @@ def gbt_feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
 def tuned_scoring(spark: SparkSession, data_dir: str, family: str, out_dir: str | None = None) -> dict:
     """Prepare, tune ``family``, refit the best point and score the test rows.
 
-    Writes the test predictions to ``<out_dir>/predictions`` and returns them
-    (read back) with the test ROC area, the best parameters and the path.
+    Writes the test predictions to ``<out_dir>/predictions`` and a report of
+    the test ROC area and the best parameters to ``<out_dir>/summary``
+    (``name, value`` rows); returns the predictions (read back), the figures
+    and the folder.
     """
     result = tuned(spark, data_dir, family)
     scored = ML.score(result.best_model, _split(spark, data_dir, "test"), ["line_id"])
     out_dir = out_dir or run_folder(spark, f"tuned_{family}_scoring")
     write_table(scored, f"{out_dir}/predictions")
     predictions = spark.read.parquet(f"{out_dir}/predictions")
-    auc = M.roc_auc(predictions.withColumn("_g", F.lit(1)), ["_g"]).first()["auc"]
+    auc = M.roc_auc(predictions, []).first()["auc"]
+    summary = [("test_auc", str(auc))] + [(k, str(v)) for k, v in result.best_point.items()]
+    write_table(spark.createDataFrame(summary, "name string, value string"), f"{out_dir}/summary")
+    log.info("tuned %s: test ROC area %s, best parameters %s", family, auc, result.best_point)
     return {"predictions": predictions, "test_auc": auc, "best_params": result.best_point,
             "out_dir": out_dir}
 
@@ -192,13 +200,23 @@ def _training_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return ML.score(model, train, ["line_id"]).withColumn("_g", F.lit(1))
 
 
-def training_roc(spark: SparkSession, data_dir: str) -> dict:
-    """An untuned forest's ROC curve on its own training rows, with its area and best F-measure."""
+def training_roc(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> dict:
+    """An untuned forest's ROC curve on its own training rows, with its area and best F-measure.
+
+    Writes the curve to ``<out_dir>/curve`` and a one-row report
+    (``auc, max_f_measure``) to ``<out_dir>/summary``.
+    """
     ladder = M.score_ladder(_training_scores(spark, data_dir), ["_g"])
-    curve = M.roc_points(ladder, ["_g"]).drop("_g")
-    auc = M.auc_from_ladder(ladder, ["_g"]).drop("_g")
-    best = M.best_threshold(ladder, ["_g"]).drop("_g")
-    return {"curve": curve, "auc": auc, "best": best}
+    out_dir = out_dir or run_folder(spark, "training_roc")
+    write_table(M.roc_points(ladder, ["_g"]).drop("_g"), f"{out_dir}/curve")
+    auc = M.auc_from_ladder(ladder, ["_g"])
+    best = M.best_threshold(ladder, ["_g"])
+    summary = auc.join(best, "_g").select("auc", F.col("f_measure").alias("max_f_measure"))
+    write_table(summary, f"{out_dir}/summary")
+    figures = spark.read.parquet(f"{out_dir}/summary").first()
+    log.info("training ROC area %s, largest F-measure %s", figures["auc"], figures["max_f_measure"])
+    return {"curve": spark.read.parquet(f"{out_dir}/curve"), "auc": figures["auc"],
+            "max_f_measure": figures["max_f_measure"], "out_dir": out_dir}
 
 
 def training_roc_job(spark: SparkSession, data_dir: str) -> DataFrame:

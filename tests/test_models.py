@@ -87,3 +87,22 @@ def test_training_threshold_job(spark, sf001):
     assert r.auc >= 0.85 and 0 <= r.max_f_measure <= 1
     applied = J.training_threshold_job(spark, sf001, apply=True)
     assert applied.where(F.col("prediction") != (F.col("score") >= F.col("threshold")).cast("double")).count() == 0
+
+
+def test_training_roc_report_matches_its_curve(spark, sf001):
+    out = J.training_roc(spark, sf001)
+    curve = out["curve"].withColumn("_g", F.lit(1))
+    area = M.trapezoid_area(curve, ["_g"]).first().area
+    assert math.isclose(area, out["auc"], rel_tol=1e-9) and out["auc"] >= 0.85
+    assert 0 <= out["max_f_measure"] <= 1
+    pts = sorted(out["curve"].collect(), key=lambda r: r.point)
+    assert pts[0].threshold is None and pts[-1].threshold is None
+    assert all(a.fpr <= b.fpr and a.tpr <= b.tpr for a, b in zip(pts, pts[1:]))
+
+
+def test_tuned_scoring_writes_predictions_and_summary(spark, sf001):
+    out = J.tuned_scoring(spark, sf001, "forest")
+    summary = {r.name: r.value for r in spark.read.parquet(out["out_dir"] + "/summary").collect()}
+    assert float(summary["test_auc"]) == out["test_auc"] >= 0.85
+    assert set(summary) == {"test_auc", "numTrees", "subsamplingRate", "featureSubsetStrategy"}
+    _check_scores(out["predictions"])
