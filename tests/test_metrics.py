@@ -136,3 +136,24 @@ def test_report_is_replaced(spark, sf001, tmp_path):
     first = E.model_metrics_report(spark, sf001, path).collect()
     second = E.model_metrics_report(spark, sf001, path).collect()
     assert sorted(first) == sorted(second) and len(second) == 3
+
+
+def test_hard_auc_law(spark, sf001):
+    scores = spark.read.parquet(f"{sf001}/model_scores.parquet")
+    hard = {r.model: r.hard_auc for r in E.hard_prediction_auc(spark, sf001).collect()}
+    counts = {}
+    for r in M.confusion_counts(scores, ["model"]).collect():
+        counts[(r.model, r.label, r.prediction)] = r["count"]
+    for model in hard:
+        P = sum(v for (m, l, _), v in counts.items() if m == model and l == 1.0)
+        Q = sum(v for (m, l, _), v in counts.items() if m == model and l == 0.0)
+        tp = counts.get((model, 1.0, 1.0), 0)
+        tn = counts.get((model, 0.0, 0.0), 0)
+        assert math.isclose(hard[model], (tp / P + tn / Q) / 2, rel_tol=1e-12)
+
+
+def test_weighted_tpr_equals_accuracy(spark, sf001):
+    for r in E.classification_metrics(spark, sf001).collect():
+        assert math.isclose(r.weighted_tpr, r.accuracy, rel_tol=1e-12)
+        for v in (r.accuracy, r.weighted_f1, r.weighted_precision, r.weighted_fpr):
+            assert 0.0 <= v <= 1.0

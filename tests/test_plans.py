@@ -42,3 +42,17 @@ def test_scan_reads_only_text(spark, sf001):
 
 def test_stop_words_inline_as_hash_set(spark, sf001):
     assert "INSET" in _optimized(J.content_bigram_counts(spark, sf001))
+
+
+def test_per_group_top_k_limits_before_the_shuffle(spark, sf001):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = _plan(J.top_words_per_account(spark, sf001))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert "WindowGroupLimit" in plan and "Partial" in plan and "Final" in plan
+
+
+def test_letter_counts_generate_no_row_per_character(spark, sf001):
+    plan = _plan(J.letter_counts(spark, sf001))
+    assert "regexp_extract_all" not in plan and "split(" not in plan

@@ -177,3 +177,13 @@ def test_read_lines_from_text_files(spark, tmp_path):
     assert lines == ["Crazy fox", "jumped", "over", "", "the fence"]
     counts = _as_dict(T.word_counts(read_lines(spark, str(path)), "value"), "word")
     assert counts == {"crazy": 1, "fox": 1, "jumped": 1, "over": 1, "the": 1, "fence": 1}
+
+
+def test_corpus_summary_law(spark, sf001):
+    r = J.corpus_summary(spark, sf001).first()
+    tokens = T.tokenize(spark.read.parquet(f"{sf001}/posts.parquet"), keys=["post_id"])
+    # Each line with at least one word has exactly one word at position 0.
+    lines_with_words = tokens.where(F.col("pos") == 0).count()
+    assert r.bigrams == r.words - lines_with_words
+    assert r.words == tokens.count()
+    assert r.distinct_words == J.word_counts(spark, sf001).count()
