@@ -283,17 +283,17 @@ FROM pr GROUP BY post_id"""
 def corpus_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-row size profile: rows, posts, null_texts, lines, words, distinct_words, bigrams.
 
-    The row-level figures are one global aggregation over per-row stats; the
-    distinct post and word counts are aggregations of their own (each a
-    partial/final distinct), attached as scalar subqueries - no join.
+    The row-level figures and the distinct post count are one aggregation
+    over per-row stats (the distinct count is a partial/final aggregate on
+    ``post_id``); the distinct word count needs the words themselves and is
+    a second aggregation, attached as a scalar subquery - no join.
     """
     posts = _posts(spark, data_dir, "post_id", "text")
-    stats = T.per_row_stats(posts, "text")
+    stats = T.per_row_stats(posts, "text", ["post_id"])
     distinct_words = T.words(posts, "text").select(F.count_distinct("word")).scalar()
-    distinct_posts = posts.select(F.count_distinct("post_id")).scalar()
     return stats.agg(
         F.count(F.lit(1)).alias("rows"),
-        distinct_posts.cast("long").alias("posts"),
+        F.count_distinct("post_id").cast("long").alias("posts"),
         F.sum(F.col("is_null").cast("long")).alias("null_texts"),
         F.sum("lines").alias("lines"),
         F.sum("words").alias("words"),
