@@ -77,3 +77,13 @@ def test_preparation_quarantine_covers_every_rejected_line(spark, sf001):
 def test_prepared_codes_keep_metadata_after_write(spark, sf001):
     prepared = C.prepare_census(spark, sf001)["prepared"]
     assert prepared.schema["native_country"].metadata["ml_attr"]["type"] == "nominal"
+
+
+def test_line_validation_quarantines_every_bad_line(spark, sf001, tmp_path):
+    path = str(tmp_path / "quarantine")
+    status = C.census_line_validation(spark, sf001, quarantine_path=path)
+    bad = {(r.split, r.line_id, r.status) for r in status.where("status != 'ok'").collect()}
+    written = spark.read.parquet(path)
+    assert {(r.split, r.line_id, r.status) for r in written.collect()} == bad
+    assert written.where("value IS NULL").count() == 0
+    assert {s for _, _, s in bad} <= {"blank", "comment", "short", "long", "bad_number", "bad_label"}
