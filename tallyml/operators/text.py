@@ -197,7 +197,11 @@ class StopWords:
 # ---------------------------------------------------------------- top-k
 
 def rank_all(counts: DataFrame, key: str, count: str = "count") -> DataFrame:
-    """Rank rows by ``count`` descending, ties by ``key`` ascending, from 1."""
+    """Rank rows by ``count`` descending, ties by ``key`` ascending, from 1.
+
+    The ranking window has no partition, so this is for small results only
+    (such as the 26 letter counts); use :func:`top_k` to rank large ones.
+    """
     return counts.withColumn(
         "rank", F.row_number().over(Window.orderBy(F.desc(count), F.asc(key))))
 

@@ -122,14 +122,15 @@ def model_metrics(scored: DataFrame, by: list[str]) -> DataFrame:
 
     ``rows, auc, hard_auc, accuracy, weighted_f1, weighted_precision,
     weighted_tpr, weighted_fpr``: the areas come from the score ladder and the
-    rest from the confusion counts, all small per-group aggregates joined on
-    the group key.
+    rest (row counts included) from one set of confusion counts, all small
+    per-group aggregates joined on the group key.
     """
-    rows = scored.groupBy(*by).agg(F.count(F.lit(1)).alias("rows"))
+    confusion = M.confusion_counts(scored, by)
+    rows = confusion.groupBy(*by).agg(F.sum("count").alias("rows"))
+    cm = M.class_weighted_metrics(confusion, by)
     auc = M.roc_auc(scored, by)
     hard = M.roc_auc(scored, by, score="prediction", name="hard_auc")
-    cm = M.classification_metrics(scored, by)
-    out = rows.join(auc, by).join(hard, by).join(cm, by)
+    out = M.join_on(M.join_on(M.join_on(rows, auc, by), hard, by), cm, by)
     return out.select(*by, "rows", "auc", "hard_auc", "accuracy", "weighted_f1", "weighted_precision",
                       "weighted_tpr", "weighted_fpr")
 
