@@ -3,7 +3,9 @@
 ``JOB`` is any job of ``tallyml.plans`` (for example ``word_counts_top30``,
 ``census_preparation`` or ``model_comparison_job``); ``DATA_DIR`` holds the
 input tables as ``<name>.parquet``; the result is written as parquet to the
-new folder ``OUTPUT``. ``--list`` prints the job names.
+new folder ``OUTPUT``. ``--list`` prints the job names; ``--explain`` prints
+the job's formatted physical plan instead of running it (``OUTPUT`` is then
+not needed).
 """
 
 from __future__ import annotations
@@ -37,18 +39,23 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("output", nargs="?")
     parser.add_argument("--master", default=None, help="Spark master, e.g. local[8]")
     parser.add_argument("--list", action="store_true", help="print the job names and exit")
+    parser.add_argument("--explain", action="store_true", help="print the physical plan instead of running")
     args = parser.parse_args(argv)
     available = jobs()
     if args.list:
         print("\n".join(sorted(available)))
         return
-    if not (args.job and args.data_dir and args.output):
+    if not (args.job and args.data_dir and (args.output or args.explain)):
         parser.error("JOB, DATA_DIR and OUTPUT are required")
     if args.job not in available:
         parser.error(f"unknown job {args.job!r}; see --list")
     spark = build_session(master=args.master, app_name=f"tallyml-{args.job}")
     try:
-        available[args.job](spark, args.data_dir).write.parquet(args.output)
+        result = available[args.job](spark, args.data_dir)
+        if args.explain:
+            result.explain("formatted")
+        else:
+            result.write.parquet(args.output)
     finally:
         spark.stop()
 
