@@ -157,3 +157,11 @@ def test_weighted_tpr_equals_accuracy(spark, sf001):
         assert math.isclose(r.weighted_tpr, r.accuracy, rel_tol=1e-12)
         for v in (r.accuracy, r.weighted_f1, r.weighted_precision, r.weighted_fpr):
             assert 0.0 <= v <= 1.0
+
+
+def test_single_class_edge_cases(spark):
+    df = spark.createDataFrame([("m", 1.0, 0.3), ("m", 1.0, 0.7)], "model string, label double, score double")
+    assert M.roc_auc_binned(df, ["model"]).first().auc is None
+    pts = sorted(M.roc_curve(df, ["model"]).collect(), key=lambda r: r.point)
+    assert [(p.point, p.threshold, p.fpr, p.tpr) for p in pts] == [
+        (0, None, 0.0, 0.0), (1, 0.7, 0.0, 0.5), (2, 0.3, 0.0, 1.0), (3, None, 1.0, 1.0)]
