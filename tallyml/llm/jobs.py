@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyml.llm import decontamination, language, lines, near_duplicates, packing, quality, sharding, token_counts
+from tallyml.llm import decontamination, language, lines, near_duplicates, packing, passages, quality, scoring, sharding, token_counts
 from tallyml.llm.shared import documents
 from tallyml.llm.tokenizing import tokenizer_path
 from tallyml.session import run_folder
@@ -43,6 +43,16 @@ def document_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str
     return counts.withColumn("over_limit", F.col("n_tokens") > limit)
 
 
+def documents_without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What remains of every document without strings of 50 bytes that an earlier one has, as a digest."""
+    return passages.remove_repeats(documents(spark, data_dir), least=50).drop("kept")
+
+
+def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document with a language model learned from nine tenths of them."""
+    return scoring.score(documents(spark, data_dir), _fold(10) != 0)
+
+
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that repeat an earlier one, exactly or with small edits."""
     return lines.remove_repeats(documents(spark, data_dir), report=True)
