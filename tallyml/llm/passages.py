@@ -25,7 +25,7 @@ ANCHOR = 16
 #: A stretch of text with one anchor is cut at multiples of so many bytes.
 LONGEST = 1024
 #: Bytes of text that are put into one suffix order, if one anchor has no more.
-TOGETHER = 1 << 20
+TOGETHER = 1 << 17
 NO_ID = np.iinfo(np.int64).max
 RESULT = "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary, kept_sha256 string"
 _RESULT = pa.schema([("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()),
@@ -49,7 +49,8 @@ def anchors(text: bytes, least: int) -> tuple[np.ndarray, np.ndarray]:
         new = np.append(True, own[1:] != own[:-1])
         new[::LONGEST] = True
         starts.append(np.flatnonzero(new) + at)
-        found.append(own[starts[-1] - at] & ~np.uint64(1))
+        smallest = own[starts[-1] - at]
+        found.append(mixed(smallest, smallest))  # spread evenly, as smallest ones are not
     return np.concatenate(starts or [np.zeros(0, int)]), np.concatenate(found or [np.zeros(0, np.uint64)])
 
 
@@ -104,33 +105,59 @@ def repeated_prefixes(pieces: list[bytes], least: int) -> tuple[np.ndarray, np.n
     """
     sizes = np.array([len(x) for x in pieces])
     ends = np.cumsum(sizes + 1) - 1
-    text = np.frombuffer(b"\0".join(pieces) + b"\0", np.uint8).astype(np.int64) + len(pieces)
-    text[ends] = np.arange(len(pieces))  # every end mark differs
-    n = len(text)
-    left = np.repeat(ends, sizes + 1) - np.arange(n)
-    rank, size = text, 1
-    while True:  # order by twice as many symbols each time
-        further = np.arange(n) + size
-        key = rank * (n + len(pieces) + 257) + np.where(left >= size, rank[np.minimum(further, n - 1)] + 1, 0)
-        order = np.argsort(key)
-        new = np.append(False, np.diff(key[order]) > 0)
-        rank = np.empty(n, np.int64)
-        rank[order] = np.cumsum(new)
+    data = b"\0".join(pieces) + bytes(8)
+    n = len(data) - 7
+    places = np.arange(n)
+    left = np.repeat(ends, sizes + 1) - places
+    # The first five bytes as one number, of which those after an end mark don't count.
+    key = np.ndarray((n,), ">u8", data, strides=(1,)).astype(np.int64) >> 24 & (1 << 40) - 1
+    spare = np.maximum(5 - left, 0) * 8
+    key = (key >> spare << spare) * 8 + np.minimum(left, 5)
+    rank, size = _ranked(key, 43)[1], 5
+    piece = np.repeat(np.arange(len(pieces)), sizes + 1)  # tells equal suffixes apart
+    while True:  # order by twice as many bytes each time
+        further = np.where(left >= size, rank[np.minimum(places + size, n - 1)] + len(pieces), piece)
+        bits = int(max(n + len(pieces), 1)).bit_length() + 1
+        order, rank = _ranked(rank << bits | further, 2 * bits)
         size *= 2
         if rank[order[-1]] == n - 1:
             break
-    follows = rank[(order + 1) % n].astype(np.int32)  # the row of the suffix one byte shorter
-    border = np.append(True, np.diff(text[order]) > 0)
+    first = np.frombuffer(data, np.uint8)[:n][order]
+    border = np.append(True, (first[1:] != first[:-1]) | (left[order][:-1] == 0))
+    longer = rank[order - 1]  # the row of the suffix with one byte more in front
+    follows = rank[np.minimum(order + 1, n - 1)]
     together = np.flatnonzero(~border)
+    here, above = follows[together], follows[together - 1]
+    # Where the two stay neighbours, one look at the new borders is enough; the others are tested on each level.
+    side_by_side = np.zeros(n, bool)
+    side_by_side[together] = here == above + 1
+    together, here, above = (x[here != above + 1] for x in (together, here, above))
+    new = np.flatnonzero(border)
     for _ in range(1, least):
         interval = np.cumsum(border, dtype=np.int32)
-        parted = interval[follows[together]] != interval[follows[together - 1]]
-        border[together[parted]] = True
-        together = together[~parted]
+        same = interval.take(here) == interval.take(above)
+        extended = longer[new]
+        new = np.concatenate([extended[side_by_side[extended]], together[~same]])
+        border[new] = True
+        together, here, above = together[same], here[same], above[same]
     long = left[order] >= least
     return order[long], np.cumsum(border)[long]
 
 
+def _ranked(keys: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """The order of ``keys`` of so many bits, and their ranks, equal for equal keys."""
+    shift = len(keys).bit_length()
+    if bits + shift < 64:  # sorting keys and places as one number is much faster
+        both = np.sort(keys << shift | np.arange(len(keys)))
+        order, found = both & (1 << shift) - 1, both >> shift
+    else:
+        order = np.argsort(keys)
+        found = keys[order]
+    rank = np.empty(len(keys), np.int64)
+    rank[order] = np.cumsum(np.append(False, found[1:] != found[:-1]))
+    return order, rank
+
+
 def _lower_elsewhere(messages: pa.Table, least: int) -> pa.Table:
     """For each string of each stretch sent here: does a document with a smaller id have it?"""
     pieces: list[bytes] = []
