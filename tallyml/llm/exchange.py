@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tallyml.session import run_folder
 
 #: Bytes of text that a part holds, on average.
-PART_BYTES = 16 << 20
+PART_BYTES = 8 << 20
 MESSAGE = "to int, part int, keys binary, values binary"
 
 

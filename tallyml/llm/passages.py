@@ -254,25 +254,23 @@ def remove_repeats(docs: DataFrame, least: int = 50) -> DataFrame:
         own, first = _Stretches(docs, least), answers.column("keys").is_null()
         own.repeated(received(answers.filter(first), "?"))
         lower = received(answers.filter(pa.compute.invert(first)), "?")
-        counts = (own.end - own.start - least + 1)
-        begins = np.cumsum(counts[own.first]) - counts[own.first]
-        lowest = own.ids[own.doc] == own.ids[own.doc[own.first]][own.number]
-        rows, bounds = [], np.searchsorted(own.doc, np.arange(len(own.texts) + 1)).tolist()
-        for i, (doc_id, text) in enumerate(zip(docs.column("doc_id").to_pylist(), own.texts)):
-            edge = np.zeros(len(text) + 1, np.int32)
-            for k in range(bounds[i], bounds[i + 1]):
-                start, count = own.start[k], counts[k]
-                if lowest[k]:
-                    at = np.flatnonzero(lower[begins[own.number[k]]:][:count]) + start
-                    edge[at] += 1
-                    edge[at + least] -= 1
-                else:
-                    edge[start] += 1
-                    edge[own.end[k]] -= 1
-            gone = np.cumsum(edge)[:-1] > 0
-            kept = np.frombuffer(text, np.uint8)[~gone].tobytes()
-            spans = int(np.count_nonzero(np.diff(gone.view(np.int8), prepend=0) == 1))
-            rows.append((doc_id, len(text), len(text) - len(kept), spans, kept, hashlib.sha256(kept).hexdigest()))
+        counts = own.end - own.start - least + 1  # strings that start in each stretch
+        sizes = np.array([len(text) for text in own.texts])
+        begins = np.cumsum(sizes) - sizes
+        within = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+        at = np.repeat(begins[own.doc] + own.start, counts) + within
+        answer = (np.cumsum(counts[own.first]) - counts[own.first])[own.number]
+        lowest = own.ids[own.doc] == own.ids[own.doc[own.first]][own.number]  # others repeat that document
+        starts = np.zeros(sizes.sum() + least, np.int32)
+        starts[at + least] = lower[np.repeat(answer, counts) + within] | ~np.repeat(lowest, counts)
+        starts = np.cumsum(starts, dtype=np.int32)
+        gone = starts[least:] > starts[:-least]
+        data, rows = np.frombuffer(b"".join(own.texts), np.uint8), []
+        for doc_id, start, size in zip(docs.column("doc_id").to_pylist(), begins.tolist(), sizes.tolist()):
+            out = gone[start:start + size]
+            kept = data[start:start + size][~out].tobytes()
+            spans = int(np.count_nonzero(out[1:] > out[:-1])) + int(out[:1].sum())
+            rows.append((doc_id, size, size - len(kept), spans, kept, hashlib.sha256(kept).hexdigest()))
         return table(rows, _RESULT)
 
     return texts.groupBy("part").cogroup(answers.groupBy("part")).applyInArrow(cut, RESULT)
