@@ -21,30 +21,51 @@ from tallyml.session import run_folder
 
 #: Bytes of text that a part holds, on average.
 PART_BYTES = 8 << 20
+#: Spark's own limit of buckets; with more parts, a bucket has several.
+MOST_BUCKETS = 100_000
 MESSAGE = "to int, part int, keys binary, values binary"
 
 
 def in_parts(docs: DataFrame, *columns: Column | str) -> tuple[DataFrame, int]:
     """``doc_id``, ``text`` (as bytes) and ``columns`` of ``docs``, with their ``part``; and the number of parts.
 
-    The table is written bucketed by part, so grouping by part needs no shuffle.
+    The table is written bucketed by part, straight from the partitions of
+    ``docs``, so neither writing it nor grouping it by part needs a shuffle.
     """
     spark, name = docs.sparkSession, f"parts_{uuid.uuid4().hex}"
-    size = docs.agg(F.sum(F.octet_length("text") + 100)).first()[0] or 0
-    parts = size // PART_BYTES + 1
-    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"), *columns)
-    dealt = rows.withColumn("part", (F.monotonically_increasing_id() % parts).cast("int"))
-    (dealt.repartition(parts, "part").write.bucketBy(parts, "part")
+    sizes = docs.groupBy(F.spark_partition_id()).agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 100).alias("n"))
+    largest, partitions = sizes.agg(F.max("n"), F.count("*")).first()
+    each = (largest or 0) // PART_BYTES + 1
+    parts = max(partitions, 1) * each
+    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"), *columns,
+                       F.monotonically_increasing_id().alias("row"))
+    part = F.shiftright("row", 33) * each + F.col("row").bitwiseAND((1 << 33) - 1) % each
+    (rows.withColumn("part", part.cast("int")).drop("row").write.bucketBy(min(parts, MOST_BUCKETS), "part")
      .option("path", f"{run_folder(spark, 'parts')}/table").saveAsTable(name))
     return spark.table(name), parts
 
 
-def sent(part: int, parts: int, keys: np.ndarray, *values: np.ndarray) -> Iterator[tuple]:
-    """Messages with the sorted 64-bit ``keys`` and what belongs to each; key ranges are as many as parts."""
+def packed(values: np.ndarray) -> bytes:
+    """Numbers with their bytes of equal weight side by side, which compresses well if most are small."""
+    return values.view(np.uint8).reshape(len(values), -1).T.tobytes()
+
+
+def unpacked(data: bytes, kind: str) -> np.ndarray:
+    rows = np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1).T
+    return np.ascontiguousarray(rows).view(kind).reshape(-1)
+
+
+def unpacked_keys(messages: pa.Table) -> list[np.ndarray]:
+    """The keys of each message."""
+    return [np.cumsum(unpacked(x, "<u8"), dtype=np.uint64) for x in messages.column("keys").to_pylist()]
+
+
+def sent(part: int, parts: int, keys: np.ndarray, values: np.ndarray | None = None) -> Iterator[tuple]:
+    """Messages with the sorted 64-bit ``keys`` and a value for each; key ranges are as many as parts."""
     ends = np.searchsorted(keys, np.array([(i << 64) // parts for i in range(1, parts)], np.uint64))
     for to, (a, b) in enumerate(zip([0, *ends.tolist()], [*ends.tolist(), len(keys)])):
         if a < b:
-            yield to, part, keys[a:b].tobytes(), b"".join(v[a:b].tobytes() for v in values)
+            yield to, part, packed(np.diff(keys[a:b], prepend=np.uint64(0))), None if values is None else packed(values[a:b])
 
 
 def table(rows: list[tuple], schema: pa.Schema) -> pa.Table:
@@ -59,7 +80,7 @@ def received(messages: pa.Table, kind: str, by: str = "to") -> np.ndarray:
     """The ``values`` of all ``messages`` in one array, in the order of the keys they answer."""
     order = np.argsort(messages.column(by).to_numpy())
     values = messages.column("values").to_pylist()
-    return np.concatenate([np.frombuffer(values[i], kind) for i in order] or [np.zeros(0, kind)])
+    return np.concatenate([unpacked(values[i], kind) for i in order] or [np.zeros(0, kind)])
 
 
 def mixed(a: np.ndarray, b: np.ndarray) -> np.ndarray:

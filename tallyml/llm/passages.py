@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyml.llm.exchange import MESSAGE, MESSAGES, eights, in_parts, mixed, received, sent, table
+from tallyml.llm.exchange import MESSAGE, MESSAGES, eights, in_parts, mixed, received, sent, table, unpacked_keys
 from tallyml.llm.shared import written
 
 #: Bytes that an anchor hashes.
@@ -162,9 +162,9 @@ def _lower_elsewhere(messages: pa.Table, least: int) -> pa.Table:
     """For each string of each stretch sent here: does a document with a smaller id have it?"""
     pieces: list[bytes] = []
     anchor, ids, sender = [], [], []
-    for number, (keys, values) in enumerate(zip(messages.column("keys").to_pylist(), messages.column("values").to_pylist())):
-        count = len(keys) // 8
-        anchor.append(np.frombuffer(keys, np.uint64))
+    for number, (keys, values) in enumerate(zip(unpacked_keys(messages), messages.column("values").to_pylist())):
+        count = len(keys)
+        anchor.append(keys)
         ids.append(np.frombuffer(values, np.int64, count))
         sizes = np.frombuffer(values, np.int64, count, 8 * count)
         stops = (np.cumsum(sizes) + 16 * count).tolist()
@@ -225,7 +225,7 @@ def remove_repeats(docs: DataFrame, least: int = 50) -> DataFrame:
         return table(list(sent(docs.column("part")[0].as_py(), parts, keys, several.astype(np.int8))), MESSAGES)
 
     def compare(messages: pa.Table) -> pa.Table:
-        keys = [np.frombuffer(x, np.uint64) for x in messages.column("keys").to_pylist()]
+        keys = unpacked_keys(messages)
         several = np.concatenate([np.frombuffer(x, np.int8) for x in messages.column("values").to_pylist()])
         _, place, counts = np.unique(np.concatenate(keys), return_inverse=True, return_counts=True)
         common = np.bincount(place, several) + counts > 1

@@ -8,7 +8,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyml.llm.exchange import MESSAGE, MESSAGES, eights, in_parts, mixed, received, sent, table
+from tallyml.llm.exchange import MESSAGE, MESSAGES, eights, in_parts, mixed, packed, received, sent, table, unpacked, unpacked_keys
 from tallyml.llm.shared import written
 
 #: Added to every word's count in the one-word model.
@@ -73,15 +73,15 @@ def _counted(asked: DataFrame) -> DataFrame:
     """Training counts of every key, back to the parts that asked; with the training tokens and distinct ones of each range."""
 
     def count(messages: pa.Table) -> pa.Table:
-        keys = [np.frombuffer(x, np.uint64) for x in messages.column("keys").to_pylist()]
-        counts = np.concatenate([np.frombuffer(x, np.int64) for x in messages.column("values").to_pylist()])
+        keys = unpacked_keys(messages)
+        counts = np.concatenate([unpacked(x, "<i8") for x in messages.column("values").to_pylist()])
         _, place = np.unique(np.concatenate(keys), return_inverse=True)
         sums = np.bincount(place, counts).astype(np.int64)
         word = np.zeros(len(sums), bool)
         word[place] = np.concatenate(keys) & np.uint64(1) == 0
         rows, at = [], 0
         for key, to, part in zip(keys, messages.column("to").to_pylist(), messages.column("part").to_pylist()):
-            rows.append((to, part, None, sums[place[at:at + len(key)]].tobytes(), 0, 0))
+            rows.append((to, part, None, packed(sums[place[at:at + len(key)]]), 0, 0))
             at += len(key)
         rows[0] = (*rows[0][:4], int(sums[word].sum()), int((sums[word] > 0).sum()))
         return table(rows, MESSAGES.append(pa.field("tokens", pa.int64())).append(pa.field("distinct", pa.int64())))
