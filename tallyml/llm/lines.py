@@ -39,35 +39,53 @@ def _fingerprinted(lines: DataFrame) -> DataFrame:
     """
     words = lines.select("doc_id", "row", "line_no", F.xxhash64("line").alias("hash"), F.explode(F.array(F.split("line", " +"))).alias("words"))
     words = words.where(F.size("words") >= LEAST_WORDS)
-    short = words.where(F.size("words") <= MOST_WORDS).select("doc_id", "row", "line_no", "hash", F.explode("words").alias("word"))
-    bits = short.withColumn("bits", F.xxhash64("word"))
+    # A line that is too long for a fingerprint has one null word.
+    none = F.array(F.lit(None).cast("string"))
+    short = words.select("doc_id", "row", "line_no", "hash", F.explode(
+        F.when(F.size("words") <= MOST_WORDS, F.col("words")).otherwise(none)).alias("word"))
+    bits = short.withColumn("bits", F.when(F.col("word").isNotNull(), F.xxhash64("word")))
     ones = F.lit(0x0001000100010001)
-    summed = bits.groupBy("doc_id", "row", "line_no", "hash").agg(F.count("*").alias("n"), *[
+    summed = bits.groupBy("doc_id", "row", "line_no", "hash").agg(F.count("word").alias("n"), *[
         F.sum(F.shiftrightunsigned("bits", k).bitwiseAND(ones)).alias(f"s{k}") for k in range(16)])
     fingerprint = F.lit(0).cast("long")
     for k in range(16):
         for lane in range(4):
             most = F.shiftright(F.col(f"s{k}"), 16 * lane).bitwiseAND(F.lit(0xFFFF)) * 2 > F.col("n")
             fingerprint = fingerprint.bitwiseOR(F.shiftleft(most.cast("long"), 16 * lane + k))
-    keys = ("doc_id", "row", "line_no", "hash")
-    long = words.where(F.size("words") > MOST_WORDS).select(*keys, F.lit(None).cast("long").alias("fp"))
-    return summed.select(*keys, fingerprint.alias("fp")).union(long)
+    return summed.select("doc_id", "row", "line_no", "hash", F.when(F.col("n") > 0, fingerprint).alias("fp"))
 
 
-def _near_lines(distinct: DataFrame, docs: DataFrame) -> DataFrame:
-    """Pairs ``(a, b)`` of different lines whose edit similarity is at least ``SIMILARITY``."""
+def _candidates(lines: DataFrame, check: Column | bool = True) -> DataFrame:
+    """Pairs ``a``, ``b`` of rows of ``lines`` that share a block and differ in few bits, each pair once.
+
+    ``check`` is a costly further condition, which comes last in the join.
+    """
     blocks = F.array(*[F.shiftrightunsigned("fp", 16 * k).bitwiseAND(F.lit(0xFFFF)) + (k << 16) for k in range(BLOCKS)])
-    keyed = distinct.where("fp is not null").select("hash", "fp", F.explode(blocks).alias("block"))
-    a, b = keyed.alias("a"), keyed.alias("b")
-    near = (F.col("a.block") == F.col("b.block")) & (F.col("a.hash") < F.col("b.hash")) & (
-        F.bit_count(F.col("a.fp").bitwiseXOR(F.col("b.fp"))) <= MOST_BITS)
-    pairs = written(a.join(b, near).select(F.col("a.hash").alias("a"), F.col("b.hash").alias("b")).distinct(), "line-pairs")
-    wanted = written(pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "hash"), "line-hashes")
-    texts = written(_each_line(docs).select(F.xxhash64("line").alias("hash"), "line").join(hinted(wanted), "hash", "left_semi")
-                    .groupBy("hash").agg(F.min("line").alias("line")), "line-texts")
-    both = (pairs.join(texts.toDF("a", "left"), "a").join(texts.toDF("b", "right"), "b")
-            .withColumn("edits", F.floor((1 - SIMILARITY) * F.greatest(F.length("left"), F.length("right")) + 1e-9).cast("int")))
-    return both.where(F.expr("levenshtein(left, right, edits)") >= 0).select("a", "b")
+    keyed = lines.withColumn("block", F.explode(blocks))
+    differ = F.col("a.fp").bitwiseXOR(F.col("b.fp"))
+    earlier = F.lit(False)  # another block before this one is equal too
+    for k in range(BLOCKS - 1):
+        earlier |= (F.col("a.block") >= (k + 1) << 16) & (F.shiftrightunsigned(differ, 16 * k).bitwiseAND(F.lit(0xFFFF)) == 0)
+    return keyed.alias("a").join(keyed.alias("b"), (F.col("a.block") == F.col("b.block")) & (F.col("a.hash") < F.col("b.hash"))
+                                 & (F.bit_count(differ) <= MOST_BITS) & ~earlier & check)
+
+
+def _near_lines(distinct: DataFrame, docs: DataFrame) -> DataFrame:
+    """Pairs ``(a, b)`` of different lines whose edit similarity is at least ``SIMILARITY``.
+
+    Candidates are found by fingerprints alone at first. Only lines that have
+    one are fetched, and carried along when the candidates are compared, so no
+    text is shuffled once per pair.
+    """
+    marked = distinct.where("fp is not null").select("hash", "fp")
+    both = F.array(F.struct("a.hash", "a.fp"), F.struct("b.hash", "b.fp"))
+    wanted = written(_candidates(marked).select(F.inline(both)).distinct(), "line-hashes")
+    texts = written(_each_line(docs).select(F.xxhash64("line").alias("hash"), "line").join(hinted(wanted), "hash")
+                    .groupBy("hash", "fp").agg(F.min("line").alias("line")), "line-texts")
+    longest = F.greatest(F.length("a.line"), F.length("b.line"))
+    edits = F.floor((1 - SIMILARITY) * longest + 1e-9).cast("int")
+    near = F.call_function("levenshtein", F.col("a.line"), F.col("b.line"), edits) >= 0
+    return _candidates(texts, near).select(F.col("a.hash").alias("a"), F.col("b.hash").alias("b"))
 
 
 def repeats(docs: DataFrame) -> DataFrame:
