@@ -12,7 +12,8 @@ FIELD_SEP = ", "
 TRAILING_WHITESPACE = " \t\r"
 
 # A plain decimal number: optional '-', digits, optionally '.' and digits.
-PLAIN_NUMBER = "^-?[0-9]+(\\.[0-9]+)?$"
+# Nothing may follow, not even a line terminator, which '$' would allow.
+PLAIN_NUMBER = "^-?[0-9]+(\\.[0-9]+)?\\z"
 
 # The marker of a missing value.
 MISSING = "?"
@@ -55,7 +56,7 @@ def null_if_missing(piece: str | Column) -> Column:
 def plain_number(piece: str | Column) -> Column:
     """DOUBLE for a plain decimal number, NULL for anything else."""
     p = _col(piece)
-    return F.when(p.rlike(PLAIN_NUMBER), p.cast("double"))
+    return F.when(p.rlike(PLAIN_NUMBER), p.try_cast("double"))
 
 
 def strip_one_dot(piece: str | Column) -> Column:

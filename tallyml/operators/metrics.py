@@ -27,8 +27,6 @@ from pyspark.sql import functions as F
 ROWS_PER_BUCKET = 1 << 20
 # Quantile cut points computed per group; a group is cut into at most this many ranges.
 MAX_BUCKETS = 1024
-# Largest number of groups (models, or model x segment) evaluated in one call.
-MAX_GROUPS = 100_000
 
 
 def _safe_div(num: Column, den: Column) -> Column:
@@ -114,13 +112,11 @@ def score_ladder(scored: DataFrame, by: list[str], score: str = "score", label:
     totals = agg.groupBy(*by).agg(F.count(F.lit(1)).alias("D"), F.sum("pos").alias("P"),
                                   F.sum("neg").alias("Q"))
     shape = totals.agg(F.count(F.lit(1)).alias("groups"), F.max("D").alias("largest")).first()
-    if shape["groups"] > MAX_GROUPS:
-        raise ValueError(f"more than {MAX_GROUPS} groups to evaluate")
     collected = []
     if (shape["largest"] or 0) > rows_per_bucket:
         fractions = [i / MAX_BUCKETS for i in range(1, MAX_BUCKETS)]
         big = totals.where(F.col("D") > rows_per_bucket).select(*by, "D")
-        collected = (join_on(agg, big, by, broadcast_right=True).groupBy(*by)
+        collected = (join_on(agg, big, by).groupBy(*by)
                      .agg(F.first("D").alias("D"), F.percentile_approx("score", fractions, 10_000).alias("_cuts"))
                      .collect())
 
@@ -149,7 +145,7 @@ def score_ladder(scored: DataFrame, by: list[str], score: str = "score", label:
                                     F.coalesce(F.sum("_bp").over(above), F.lit(0)).alias("_op"),
                                     F.coalesce(F.sum("_bn").over(above), F.lit(0)).alias("_on"),
                                     F.coalesce(F.sum("_br").over(above), F.lit(0)).alias("_or"))
-        ladder = join_on(ladder, offsets, by + ["_b"], broadcast_right=True)
+        ladder = join_on(ladder, offsets, by + ["_b"])
         ladder = ladder.select(*agg.columns, *[
             (F.col("_pc") + F.col("_op")).alias("pos_ge"), (F.col("_nc") + F.col("_on")).alias("neg_ge"),
             (F.col("_rc") + F.col("_or")).cast("int").alias("point")])
@@ -157,12 +153,10 @@ def score_ladder(scored: DataFrame, by: list[str], score: str = "score", label:
         ladder = ladder.select(*agg.columns, F.col("_pc").alias("pos_ge"), F.col("_nc").alias("neg_ge"),
                                F.col("_rc").cast("int").alias("point"))
     ladder = ladder.drop("_b")
-    # One row per group, at most MAX_GROUPS rows (checked above).
-    return join_on(ladder, totals, by, broadcast_right=True)
+    return join_on(ladder, totals, by)
 
 
-def join_on(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner",
-            broadcast_right: bool = False) -> DataFrame:
+def join_on(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
     """Join on ``keys`` with NULL matching NULL; the result keeps the left keys once.
 
     The right side's keys are renamed first, so the join also works when
@@ -172,8 +166,6 @@ def join_on(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inne
         raise ValueError("join_on needs at least one key")
     renamed = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys],
                            *[c for c in right.columns if c not in keys])
-    if broadcast_right:
-        renamed = F.broadcast(renamed)
     cond = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_r_{k}")) for k in keys])
     return left.join(renamed, cond, how).drop(*[f"_r_{k}" for k in keys])
 
@@ -185,7 +177,7 @@ def auc_from_ladder(ladder: DataFrame, by: list[str], name: str = "auc") -> Data
     pairs = F.col("pos") * (neg_below + 0.5 * F.col("neg"))
     agg = ladder.groupBy(*by).agg(F.sum(pairs).alias("_w"), F.first("P").alias("_P"), F.first("Q").alias("_Q"))
     return agg.select(*by, F.when((F.col("_P") > 0) & (F.col("_Q") > 0),
-                                  F.col("_w") / (F.col("_P") * F.col("_Q"))).alias(name))
+                                  F.col("_w") / (F.col("_P").cast("double") * F.col("_Q"))).alias(name))
 
 
 def roc_auc(scored: DataFrame, by: list[str], score: str = "score", label: str = "label",
@@ -259,12 +251,15 @@ def roc_auc_binned(scored: DataFrame, by: list[str], max_bins: int = 1000,
     return join_on(area, valid, by).select(*by, F.when(F.col("_ok"), F.col("area")).alias(name))
 
 
-def f_measure_by_threshold(ladder: DataFrame, by: list[str]) -> DataFrame:
-    """Positive-class precision, recall and F-measure when ``score >= threshold`` is positive."""
+def f_measure_by_threshold(ladder: DataFrame, by: list[str], *keep: str) -> DataFrame:
+    """Positive-class precision, recall and F-measure when ``score >= threshold`` is positive.
+
+    Columns of ``ladder`` named in ``keep`` stay.
+    """
     precision = _safe_div(F.col("pos_ge"), F.col("pos_ge") + F.col("neg_ge"))
     recall = _safe_div(F.col("pos_ge"), F.col("P"))
     out = ladder.select(*by, F.col("score").alias("threshold"), precision.alias("precision"),
-                        recall.alias("recall"))
+                        recall.alias("recall"), *keep)
     f = _safe_div(2 * F.col("precision") * F.col("recall"), F.col("precision") + F.col("recall"))
     return out.withColumn("f_measure", f)
 
@@ -272,20 +267,21 @@ def f_measure_by_threshold(ladder: DataFrame, by: list[str]) -> DataFrame:
 def best_threshold(ladder: DataFrame, by: list[str]) -> DataFrame:
     """Per group the threshold with the largest F-measure (ties: the largest threshold).
 
-    ``max(struct(f_measure, threshold))`` is an ordinary partial aggregate,
-    so the search needs no sort.
+    Thresholds are compared by ``2 tp / (tp + fp + P)``. That is the F-measure
+    in a single division, so equal ones are exactly equal. The maximum of a
+    struct is an ordinary partial aggregate, so the search needs no sort.
     """
-    fm = f_measure_by_threshold(ladder, by)
-    best = fm.groupBy(*by).agg(F.max(F.struct("f_measure", "threshold")).alias("_b"))
+    fm = f_measure_by_threshold(ladder.withColumn("_exact", 2 * F.col("pos_ge") / (F.col("pos_ge") + F.col("neg_ge") + F.col("P"))),
+                                by, "_exact")
+    exact = F.when(F.col("f_measure").isNotNull(), F.col("_exact"))
+    best = fm.groupBy(*by).agg(F.max(F.struct(exact, "threshold", "f_measure")).alias("_b"))
     return best.select(*by, F.col("_b.threshold").alias("threshold"), F.col("_b.f_measure").alias("f_measure"))
 
 
-def apply_threshold(scored: DataFrame, thresholds: DataFrame, by: list[str], score: str = "score",
-                    max_groups: int = MAX_GROUPS) -> DataFrame:
+def apply_threshold(scored: DataFrame, thresholds: DataFrame, by: list[str], score: str = "score") -> DataFrame:
     """Re-predict with each group's threshold: 1.0 when ``score >= threshold``.
 
-    ``thresholds`` has one row per group, so it is broadcast after checking
-    its size; beyond ``max_groups`` rows a shuffle join is used instead.
+    ``thresholds`` has one row per group; Spark chooses the join.
     """
     keep = [scored[c] for c in scored.columns if c != "prediction"]
     if not by:
@@ -294,9 +290,8 @@ def apply_threshold(scored: DataFrame, thresholds: DataFrame, by: list[str], sco
             raise ValueError("expected exactly one threshold")
         t = F.lit(rows[0]["threshold"]).cast("double")
         return scored.select(*keep, t.alias("threshold"), (F.col(score) >= t).cast("double").alias("prediction"))
-    small = thresholds.limit(max_groups + 1).count() <= max_groups
     side = thresholds.select(*by, F.col("threshold").alias("_threshold"))
-    joined = join_on(scored.select(*keep), side, by, broadcast_right=small)
+    joined = join_on(scored.select(*keep), side, by)
     return joined.select(*[c for c in scored.columns if c != "prediction"],
                          F.col("_threshold").alias("threshold"),
                          (F.col(score) >= F.col("_threshold")).cast("double").alias("prediction"))

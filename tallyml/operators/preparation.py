@@ -68,9 +68,9 @@ class RecordPreparation:
         parsed = parse_records(lines, self.fields, self.value, self.keys + [self.value], keep_pieces=True)
         encoded = self.encode(clean_records(parsed, self.fields, self.numeric, self.label))
         status = status_of_pieces(F.col("_t"), F.col("_p"), [self.fields.index(c) for c in self.numeric],
-                                  self.fields.index(self.label), self.classes.classes, len(self.fields))
+                                  self.fields.index(self.label), self.classes.classes, len(self.fields), allow_long=True)
         usable = self._usable()
-        reason = F.when(~usable, F.when(status.isin("ok", "long"), F.lit("missing_value")).otherwise(status))
+        reason = F.when(~usable, F.when(status == "ok", F.lit("missing_value")).otherwise(status))
         return encoded.select(*self.keys, *self.numeric, *self.categorical, "label", reason.alias("reason"),
                               F.when(~usable, F.col(self.value)).alias(self.value))
 

@@ -82,8 +82,11 @@ def with_line_status(df: DataFrame, numeric_positions: list[int], label_position
 
 
 def status_of_pieces(trimmed: Column, pieces: Column, numeric_positions: list[int], label_position: int,
-                     labels: list[str], width: int) -> Column:
-    """The status of :func:`with_line_status` from an already trimmed and split line."""
+                     labels: list[str], width: int, allow_long: bool = False) -> Column:
+    """The status of :func:`with_line_status` from an already trimmed and split line.
+
+    With ``allow_long``, extra pieces are no defect and the other ones are looked for.
+    """
     bad_number = F.lit(False)
     for i in numeric_positions:
         piece = field(pieces, i)
@@ -93,7 +96,7 @@ def status_of_pieces(trimmed: Column, pieces: Column, numeric_positions: list[in
     return (F.when(F.length(trimmed) == 0, "blank")
             .when(trimmed.startswith("|"), "comment")
             .when(n < width, "short")
-            .when(n > width, "long")
+            .when((n > width) & (not allow_long), "long")
             .when(bad_number, "bad_number")
             .when(~label_piece.isin(*labels), "bad_label")
             .otherwise("ok"))

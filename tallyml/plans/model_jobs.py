@@ -10,7 +10,6 @@ parameters, importances, scoring, comparison).
 from __future__ import annotations
 
 import logging
-import os
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +21,7 @@ from tallyml.plans.census_jobs import prepare_census
 from tallyml.plans.evaluation_jobs import model_metrics
 from tallyml.session import run_folder
 from tallyml.sources.records import CENSUS_CATEGORICAL, CENSUS_NUMERIC
-from tallyml.sources.tables import read_latest, write_table, write_version
+from tallyml.sources.tables import read_latest, table_path, write_table, write_version
 
 FEATURES = CENSUS_NUMERIC + CENSUS_CATEGORICAL
 
@@ -39,7 +38,14 @@ _tuned: dict = {}
 
 
 def _key(spark: SparkSession, data_dir: str) -> tuple:
-    return (id(spark.sparkContext), os.path.abspath(data_dir) if "://" not in data_dir else data_dir)
+    """The session, and the state of the census files: changed input is prepared and fitted anew."""
+    path_of, conf = spark.sparkContext._jvm.org.apache.hadoop.fs.Path, spark.sparkContext._jsc.hadoopConfiguration()
+    found = []
+    for name in ("census_train", "census_test"):
+        for file in sorted(spark.read.parquet(table_path(data_dir, name)).inputFiles()):
+            status = path_of(file).getFileSystem(conf).getFileStatus(path_of(file))
+            found.append((file, status.getLen(), status.getModificationTime()))
+    return id(spark.sparkContext), data_dir, tuple(found)
 
 
 def prepared(spark: SparkSession, data_dir: str) -> dict:

@@ -93,6 +93,13 @@ def start_top_content_words(posts: DataFrame, stop_words: T.StopWords, table: st
     counts = T.word_counts(posts, text, stop_words=stop_words)
 
     def publish(updated: DataFrame, batch_id: int) -> None:
+        updated = updated.persist()  # used twice; the running counts are updated once
+        try:
+            rank(updated, batch_id)
+        finally:
+            updated.unpersist()
+
+    def rank(updated: DataFrame, batch_id: int) -> None:
         spark = updated.sparkSession
         previous = _previous_batch(spark, table, batch_id)
         if previous is not None:

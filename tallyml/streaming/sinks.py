@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+import uuid
 from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,20 +21,16 @@ def batch_path(table: str, batch_id: int) -> str:
     return f"{table.rstrip('/')}/batch_id={batch_id}"
 
 
-def committed(spark: SparkSession, table: str, batch_id: int) -> bool:
-    """True when the batch's folder holds a completed write (its ``_SUCCESS`` marker)."""
-    return _fs_exists(spark, batch_path(table, batch_id) + "/_SUCCESS")
-
-
 def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
-    """Write one micro-batch's rows to their own folder, once.
+    """Write one attempt at a micro-batch to a folder of its own.
 
-    The folder name carries the batch id, which Structured Streaming replays
-    unchanged after a failure; a batch already committed is left as it is.
+    After a failure, Structured Streaming replays the last batch with the same
+    id. It is then written again, as its state is only committed if its rows
+    are consumed. Readers take the newest attempt of each batch, so what a
+    broken or repeated attempt left behind never counts.
     """
-    if committed(df.sparkSession, table, batch_id):
-        return
-    df.write.mode("append").parquet(batch_path(table, batch_id))
+    attempt = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    df.write.parquet(f"{batch_path(table, batch_id)}/attempt={attempt}")
 
 
 def versioned_sink(table: str) -> Callable[[DataFrame, int], None]:
@@ -59,10 +57,12 @@ def multi_sink(outputs: dict[str, tuple[str, Callable[[DataFrame], DataFrame]]])
 
 
 def read_versions(spark: SparkSession, table: str) -> DataFrame | None:
-    """All batches of a versioned table, with their ``batch_id``; None before the first batch."""
+    """The newest attempt of all batches of a table, with their ``batch_id``; None before the first batch."""
     if not _fs_exists(spark, table):
         return None
-    return spark.read.parquet(table)
+    attempts = spark.read.parquet(table)
+    newest = attempts.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
+    return attempts.join(newest, ["batch_id", "attempt"], "left_semi").drop("attempt")
 
 
 def latest_by_key(spark: SparkSession, table: str, keys: list[str]) -> DataFrame | None:

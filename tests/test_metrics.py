@@ -122,13 +122,19 @@ def test_binned_auc_within_one_percent(spark, sf001):
 
 
 def test_best_threshold_ties_take_largest(spark):
-    # Both thresholds give F-measure 2/3; the larger one wins.
-    df = spark.createDataFrame([("m", 1.0, 0.9), ("m", 0.0, 0.5), ("m", 1.0, 0.1), ("m", 0.0, 0.05)],
+    # 2 tp / (tp + fp + P) is 2 / (1 + 1 + 4) at 0.9 and 8 / (4 + 16 + 4) at 0.1, both a third.
+    rows = [(1.0, 0.9, 1), (0.0, 0.9, 1), (1.0, 0.1, 3), (0.0, 0.1, 15)]
+    df = spark.createDataFrame([("m", label, score) for label, score, n in rows for _ in range(n)],
                                "model string, label double, score double")
     best = M.best_threshold(M.score_ladder(df, ["model"]), ["model"]).first()
-    fm = {r.threshold: r.f_measure for r in M.f_measure_by_threshold(M.score_ladder(df, ["model"]), ["model"]).collect()}
-    top = max(fm.values())
-    assert best.f_measure == top and best.threshold == max(t for t, f in fm.items() if f == top)
+    assert best.threshold == 0.9 and abs(best.f_measure - 1 / 3) < 1e-12
+
+
+def test_area_of_billions_of_rows(spark):
+    n = 4_000_000_000
+    df = spark.createDataFrame([("m", 1.0, 0.9, n), ("m", 0.0, 0.1, n), ("m", 0.0, 0.9, n)],
+                               "model string, label double, score double, n long")
+    assert M.roc_auc(df, ["model"], weight="n").first().auc == 0.75
 
 
 def test_report_is_replaced(spark, sf001, tmp_path):

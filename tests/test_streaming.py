@@ -64,6 +64,32 @@ def test_replayed_batch_is_not_written_twice(spark, tmp_path):
     assert read_versions(spark, table).count() == 1
 
 
+def test_stream_survives_a_stop_after_the_write(spark, tmp_path):
+    """A stream that dies between writing a batch and committing it resumes with right counts."""
+    from tallyml.streaming import jobs, sinks
+
+    posts, table, checkpoint = (str(tmp_path / x) for x in ("posts", "table", "checkpoint"))
+    spark.createDataFrame([("a b a",), ("b",)], "text string").coalesce(1).write.parquet(posts)
+    stream = spark.readStream.schema("text string").parquet(posts)
+    real = jobs.versioned_sink
+
+    def broken(path):
+        def sink(df, batch_id):
+            real(path)(df, batch_id)
+            raise RuntimeError("stopped after the write")
+        return sink
+
+    jobs.versioned_sink = broken
+    try:
+        with pytest.raises(Exception, match="stopped after the write"):
+            jobs.start_word_counts(stream, table, checkpoint).awaitTermination()
+    finally:
+        jobs.versioned_sink = real
+    jobs.start_word_counts(stream, table, checkpoint).awaitTermination()
+    assert {tuple(r) for r in jobs.current_word_counts(spark, table).collect()} == {("a", 2), ("b", 2)}
+    assert sinks.read_versions(spark, table).count() == 2
+
+
 def test_daily_counts_update_earlier_days(spark, tmp_path):
     posts = _posts(spark)
     table, ck = str(tmp_path / "daily"), str(tmp_path / "ck")
