@@ -91,7 +91,8 @@ def _near_lines(distinct: DataFrame, docs: DataFrame) -> DataFrame:
 def repeats(docs: DataFrame) -> DataFrame:
     """The lines to remove from each document: ``doc_id``, ``row`` (hash of id and text) and ``lines`` (numbers from 0).
 
-    Lines are equal if they are so after :func:`normalised`. Equal and near
+    Near lines are found by fingerprints over words: one changed word shows in a
+    long line, but hides many a short one. Lines are equal if they are so after :func:`normalised`. Equal and near
     lines form groups, over several links if need be. Of a group, the line
     that comes first by document id and line number stays.
     """
