@@ -2,21 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyml.llm.shared import components, hinted, let, written
 
 #: Shorter lines are never removed: they repeat by chance.
 LEAST_WORDS = 5
-#: Longer lines are compared for equality alone.
-MOST_WORDS = 1000
 SIMILARITY = 0.8
-#: The fingerprint's 64 bits are cut into four blocks. Lines that differ in up
-#: to three bits share one, and so do many that differ in more; those with
-#: more than ``MOST_BITS`` are not worth the edit distance.
-BLOCKS = 4
-MOST_BITS = 8
+#: (fewest characters, most characters, characters of a gram). Lines that are
+#: similar enough differ little in length, so any two share one of the ranges.
+GRAMS = ((0, 50, 6), (40, 150, 8), (120, None, 12))
+#: A line is looked up by the smallest gram hash of each of so many bins (a power of two).
+BINS = 16
+#: Characters from which grams are cut at once.
+CHUNK = 256
 
 
 def normalised(line: Column) -> Column:
@@ -25,81 +25,85 @@ def normalised(line: Column) -> Column:
 
 
 def _each_line(docs: DataFrame) -> DataFrame:
-    """Normalised lines with the row they are from; rows with equal id and text are one row."""
+    """Normalised lines with their hash and the row they are from; rows with equal id and text are one row."""
     lines = docs.where("text is not null").select(
         "doc_id", F.xxhash64("doc_id", "text").alias("row"), F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    return lines.select("doc_id", "row", "line_no", F.explode(F.array(normalised(F.col("line")))).alias("line"))
-
-
-def _fingerprinted(lines: DataFrame) -> DataFrame:
-    """SimHash over the words of each line, with ``hash``, the hash of the whole line.
-
-    The 64 counters of a line are summed as 16 numbers with room for four
-    counters each.
-    """
-    words = lines.select("doc_id", "row", "line_no", F.xxhash64("line").alias("hash"), F.explode(F.array(F.split("line", " +"))).alias("words"))
-    words = words.where(F.size("words") >= LEAST_WORDS)
-    # A line that is too long for a fingerprint has one null word.
-    none = F.array(F.lit(None).cast("string"))
-    short = words.select("doc_id", "row", "line_no", "hash", F.explode(
-        F.when(F.size("words") <= MOST_WORDS, F.col("words")).otherwise(none)).alias("word"))
-    bits = short.withColumn("bits", F.when(F.col("word").isNotNull(), F.xxhash64("word")))
-    ones = F.lit(0x0001000100010001)
-    summed = bits.groupBy("doc_id", "row", "line_no", "hash").agg(F.count("word").alias("n"), *[
-        F.sum(F.shiftrightunsigned("bits", k).bitwiseAND(ones)).alias(f"s{k}") for k in range(16)])
-    fingerprint = F.lit(0).cast("long")
-    for k in range(16):
-        for lane in range(4):
-            most = F.shiftright(F.col(f"s{k}"), 16 * lane).bitwiseAND(F.lit(0xFFFF)) * 2 > F.col("n")
-            fingerprint = fingerprint.bitwiseOR(F.shiftleft(most.cast("long"), 16 * lane + k))
-    return summed.select("doc_id", "row", "line_no", "hash", F.when(F.col("n") > 0, fingerprint).alias("fp"))
-
-
-def _candidates(lines: DataFrame, check: Column | bool = True) -> DataFrame:
-    """Pairs ``a``, ``b`` of rows of ``lines`` that share a block and differ in few bits, each pair once.
-
-    ``check`` is a costly further condition, which comes last in the join.
-    """
-    blocks = F.array(*[F.shiftrightunsigned("fp", 16 * k).bitwiseAND(F.lit(0xFFFF)) + (k << 16) for k in range(BLOCKS)])
-    keyed = lines.withColumn("block", F.explode(blocks))
-    differ = F.col("a.fp").bitwiseXOR(F.col("b.fp"))
-    earlier = F.lit(False)  # another block before this one is equal too
-    for k in range(BLOCKS - 1):
-        earlier |= (F.col("a.block") >= (k + 1) << 16) & (F.shiftrightunsigned(differ, 16 * k).bitwiseAND(F.lit(0xFFFF)) == 0)
-    return keyed.alias("a").join(keyed.alias("b"), (F.col("a.block") == F.col("b.block")) & (F.col("a.hash") < F.col("b.hash"))
-                                 & (F.bit_count(differ) <= MOST_BITS) & ~earlier & check)
-
-
-def _near_lines(distinct: DataFrame, docs: DataFrame) -> DataFrame:
-    """Pairs ``(a, b)`` of different lines whose edit similarity is at least ``SIMILARITY``.
-
-    Candidates are found by fingerprints alone at first. Only lines that have
-    one are fetched, and carried along when the candidates are compared, so no
-    text is shuffled once per pair.
+    lines = lines.select("doc_id", "row", "line_no", F.explode(F.array(normalised(F.col("line")))).alias("line"))
+    return lines.where(F.size(F.split("line", " +")) >= LEAST_WORDS).withColumn("hash", F.xxhash64("line"))
+
+
+def _keys(distinct: DataFrame) -> DataFrame:
+    """The grams by which each line is looked up: ``key``, ``hash``, ``length`` of the line and place ``at`` in it."""
+    length = F.length("line")
+    some = distinct.select("hash", "line").repartition("hash")
+    sizes = F.array(*[F.when((length >= least) & (length <= most if most else F.lit(True)), size) for least, most, size in GRAMS])
+    sized = some.select("hash", "line", length.alias("length"), F.explode(F.array_compact(sizes)).alias("size"))
+    chunks = F.transform(F.sequence(F.lit(0), F.floor((F.col("length") - 1) / CHUNK).cast("int")),
+                         lambda i: F.col("line").substr(i * CHUNK + 1, F.col("size") + (CHUNK - 1)))
+    cut = sized.select("hash", "length", "size", F.posexplode(chunks).alias("number", "chunk")).where(F.length("chunk") >= F.col("size"))
+    placed = cut.select("*", F.explode(F.sequence(F.lit(1), F.length("chunk") - F.col("size") + 1)).alias("i"))
+    grams = placed.select("hash", "length", "size", (F.col("number") * CHUNK + F.col("i")).cast("long").alias("at"),
+                          F.xxhash64(F.col("chunk").substr(F.col("i"), F.col("size"))).alias("gram"))
+    # The upper 33 bits are from the gram's hash, the others say where it is.
+    lowest = grams.groupBy("hash", "length", "size", F.col("gram").bitwiseAND(F.lit(BINS - 1)).alias("bin")).agg(
+        F.min(F.col("gram").bitwiseAND(F.lit(-1 << 31)).bitwiseOR(F.col("at"))).alias("low"))
+    return lowest.select(F.xxhash64("size", "bin", F.shiftright("low", 31)).alias("key"), "hash", "length",
+                         F.col("low").bitwiseAND(F.lit((1 << 31) - 1)).cast("int").alias("at"))
+
+
+def _most_edits(a: Column, b: Column) -> Column:
+    """Edits that lines of these lengths may differ in."""
+    return F.floor((1 - SIMILARITY) * F.greatest(a, b) + 1e-9).cast("int")
+
+
+def _may_match(a: str, b: str) -> Column:
+    """Whether lines can be near if they agree in the gram: what stands before and after it must not differ too much in length."""
+    x, y, m, n = (F.col(f"{side}.{name}") for name in ("at", "length") for side in (a, b))
+    return F.abs(x - y) + F.abs((m - x) - (n - y)) <= _most_edits(m, n)
+
+
+def _near(pairs: DataFrame, distinct: DataFrame) -> DataFrame:
+    """Those of the ``pairs`` of line hashes whose lines have an edit similarity of at least ``SIMILARITY``."""
+    texts = distinct.select("hash", "line")
+    both = (pairs.distinct().join(texts.toDF("a", "x"), "a").join(texts.toDF("b", "y"), "b"))
+    x, y = F.col("x"), F.col("y")
+    most = _most_edits(F.length(x), F.length(y))
+    near = F.call_function("levenshtein", x, y, most) >= 0
+    return both.where(near).select("a", "b")
+
+
+def _near_lines(distinct: DataFrame) -> DataFrame:
+    """Links ``(a, b)`` between different lines that connect all whose edit similarity is at least ``SIMILARITY``.
+
+    Lines that share a gram are compared with the first of them at first, and
+    then with each other unless links connect them already. So a large group
+    of near copies needs few comparisons.
     """
-    marked = distinct.where("fp is not null").select("hash", "fp")
-    both = F.array(F.struct("a.hash", "a.fp"), F.struct("b.hash", "b.fp"))
-    wanted = written(_candidates(marked).select(F.inline(both)).distinct(), "line-hashes")
-    texts = written(_each_line(docs).select(F.xxhash64("line").alias("hash"), "line").join(hinted(wanted), "hash")
-                    .groupBy("hash", "fp").agg(F.min("line").alias("line")), "line-texts")
-    longest = F.greatest(F.length("a.line"), F.length("b.line"))
-    edits = F.floor((1 - SIMILARITY) * longest + 1e-9).cast("int")
-    near = F.call_function("levenshtein", F.col("a.line"), F.col("b.line"), edits) >= 0
-    return _candidates(texts, near).select(F.col("a.hash").alias("a"), F.col("b.hash").alias("b"))
+    same = Window.partitionBy("key")
+    shared = written(_keys(distinct).select("*", F.count("*").over(same).alias("n"), F.min(F.struct("hash", "length", "at")).over(same).alias("first"))
+                     .where("n > 1").drop("n"), "shared-grams")
+    to_first = shared.select(F.struct("hash", "length", "at").alias("own"), "first").where("own.hash <> first.hash").where(_may_match("first", "own"))
+    links = written(_near(to_first.select(F.col("first.hash").alias("a"), F.col("own.hash").alias("b")), distinct), "near-lines")
+    roots = components(links).withColumnRenamed("node", "hash")
+    rooted = written(shared.drop("first").join(hinted(roots), "hash", "left").withColumn("root", F.coalesce("root", "hash")), "rooted-grams")
+    apart = rooted.alias("a").join(rooted.alias("b"), (F.col("a.key") == F.col("b.key")) & (F.col("a.hash") < F.col("b.hash"))
+                                   & (F.col("a.root") != F.col("b.root")) & _may_match("a", "b"))
+    return links.union(_near(apart.select(F.col("a.hash").alias("a"), F.col("b.hash").alias("b")), distinct))
 
 
 def repeats(docs: DataFrame) -> DataFrame:
     """The lines to remove from each document: ``doc_id``, ``row`` (hash of id and text) and ``lines`` (numbers from 0).
 
-    Near lines are found by fingerprints over words: one changed word shows in a
-    long line, but hides many a short one. Lines are equal if they are so after :func:`normalised`. Equal and near
-    lines form groups, over several links if need be. Of a group, the line
-    that comes first by document id and line number stays.
+    Lines are equal if they are so after :func:`normalised`. Near lines are
+    found by short passages that they share. Equal and near lines form groups,
+    over several links if need be. Of a group, the line that comes first by
+    document id and line number stays.
     """
-    found = written(_fingerprinted(_each_line(docs)), "lines")
+    found = _each_line(docs)
     place = F.struct("doc_id", "row", "line_no")
-    distinct = written(found.groupBy("hash").agg(F.min(place).alias("first"), F.min("fp").alias("fp"), F.count("*").alias("n")), "distinct-lines")
-    grouped = components(_near_lines(distinct, docs)).withColumnRenamed("node", "hash")
+    distinct = written(found.groupBy("hash").agg(F.min(place).alias("first"), F.min("line").alias("line"), F.count("*").alias("n")), "distinct-lines")
+    grouped = components(_near_lines(distinct)).withColumnRenamed("node", "hash")
+    distinct = distinct.drop("line")
     near = distinct.join(grouped, "hash")
     first = near.groupBy("root").agg(F.min("first").alias("keep"))
     kept = near.join(first, "root").select("hash", "keep").union(

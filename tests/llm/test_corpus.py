@@ -131,6 +131,28 @@ def test_repeated_lines(spark, empty):
     assert lines.remove_repeats(empty).count() == 0
 
 
+def kept_lines(spark, texts):
+    df = spark.createDataFrame([(i, t, None, None, len(t), 1, "x") for i, t in enumerate(texts)], SCHEMA)
+    return {r["doc_id"]: r["text"] for r in lines.remove_repeats(df).collect()}
+
+
+def test_near_lines_of_few_words(spark):
+    r, texts = random.Random(5), []
+    for i in range(300):  # up to a fifth of the characters changed, as whole words or one by one
+        line = prose(1000 + i, r.randint(5, 40))
+        if i % 2:
+            words = line.split()
+            k = min((k for k in range(len(words)) if len(words[k]) <= len(line) // 5), key=lambda k: abs(k - len(words) // 2))
+            words[k] = "z" * len(words[k])
+            texts += [line, " ".join(words)]
+        else:
+            at = set(r.sample(range(len(line)), len(line) // 10))
+            texts += [line, "".join("z" if k in at else c for k, c in enumerate(line))]
+    kept = kept_lines(spark, texts)
+    assert all(kept[i] == texts[i] for i in range(0, 600, 2))
+    assert sum(kept[i] == "" for i in range(1, 600, 2)) >= 0.97 * 300
+
+
 def test_token_counts_and_packing(docs, empty, tmp_path):
     from tokenizers import Tokenizer
 
