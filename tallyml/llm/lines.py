@@ -17,6 +17,10 @@ GRAMS = ((0, 50, 6), (40, 150, 8), (120, None, 12))
 BINS = 16
 #: Characters from which grams are cut at once.
 CHUNK = 256
+#: Longer lines are compared in pieces of so many characters.
+PIECE = 2000
+#: Characters by which the next piece is found again in the other line, and how many such marks are tried.
+MARK, MARKS = 24, 4
 
 
 def normalised(line: Column) -> Column:
@@ -62,13 +66,40 @@ def _may_match(a: str, b: str) -> Column:
     return F.abs(x - y) + F.abs((m - x) - (n - y)) <= _most_edits(m, n)
 
 
+def _edits_by_piece(a: Column, b: Column) -> Column:
+    """Edits that turn ``a`` into ``b``, summed over pieces of ``a`` and what stands for them in ``b``.
+
+    The start of each next piece is looked for in ``b`` near where it should
+    be. The sum is never less than the edit distance.
+    """
+    pieces = F.ceil(F.length(a) / PIECE).cast("int")
+
+    def add(state, i):
+        def found(k):  # where the next piece starts in b, by the mark k
+            begin = F.greatest(state["at"] + PIECE // 2, F.lit(1))
+            mark = a.substr((i + 1) * PIECE + 1 + k * MARK, F.lit(MARK))
+            place = F.call_function("locate", mark, b.substr(begin, F.lit(PIECE + (MARKS + 1) * MARK)))
+            return F.when((F.length(mark) == MARK) & (place > 0), begin + place - 1 - k * MARK)
+
+        def step(end):
+            return F.struct(end.alias("at"), (state["n"] + F.levenshtein(
+                a.substr(i * PIECE + 1, F.lit(PIECE)), b.substr(state["at"], end - state["at"]))).alias("n"))
+
+        last = F.greatest(F.length(b) + 1, state["at"])
+        end = F.when(i == pieces - 1, last).otherwise(F.coalesce(*map(found, range(MARKS)), F.least(state["at"] + PIECE, last)))
+        return let(F.greatest(end, state["at"]), step)
+
+    return F.aggregate(F.sequence(F.lit(0), pieces - 1), F.struct(F.lit(1).alias("at"), F.lit(0).alias("n")), add, lambda s: s["n"])
+
+
 def _near(pairs: DataFrame, distinct: DataFrame) -> DataFrame:
     """Those of the ``pairs`` of line hashes whose lines have an edit similarity of at least ``SIMILARITY``."""
     texts = distinct.select("hash", "line")
     both = (pairs.distinct().join(texts.toDF("a", "x"), "a").join(texts.toDF("b", "y"), "b"))
     x, y = F.col("x"), F.col("y")
     most = _most_edits(F.length(x), F.length(y))
-    near = F.call_function("levenshtein", x, y, most) >= 0
+    near = F.when(F.greatest(F.length(x), F.length(y)) <= PIECE, F.call_function("levenshtein", x, y, most) >= 0).otherwise(
+        _edits_by_piece(x, y) <= most)
     return both.where(near).select("a", "b")
 
 

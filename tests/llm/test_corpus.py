@@ -153,6 +153,14 @@ def test_near_lines_of_few_words(spark):
     assert sum(kept[i] == "" for i in range(1, 600, 2)) >= 0.97 * 300
 
 
+def test_near_lines_of_many_words(spark):
+    words = prose(21, 3000).split()
+    edited = [w for i, w in enumerate(words) if i % 40] + ["more"]
+    other = words[:1000] + prose(22, 2000).split()
+    texts = [" ".join(words), " ".join(edited), " ".join(other)]
+    assert kept_lines(spark, texts) == {0: texts[0], 1: "", 2: texts[2]}
+
+
 def test_token_counts_and_packing(docs, empty, tmp_path):
     from tokenizers import Tokenizer
 
