@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from tallyml.llm.shared import components, hinted, let, written
 
-#: Shorter lines are never removed: they repeat by chance.
-LEAST_WORDS = 5
+#: Lines of fewer characters are never removed: words and numbers repeat by chance.
+LEAST_CHARS = 6
+#: Lines with fewer words and fewer characters than these are compared for equality alone.
+NEAR_WORDS, NEAR_CHARS = 5, 20
 SIMILARITY = 0.8
 #: (fewest characters, most characters, characters of a gram). Lines that are
 #: similar enough differ little in length, so any two share one of the ranges.
@@ -24,8 +26,9 @@ MARK, MARKS = 24, 4
 
 
 def normalised(line: Column) -> Column:
-    """A line in lower case without ASCII punctuation, its words one space apart."""
-    return F.btrim(F.regexp_replace(F.lower(line), r"[\x21-\x2F\x3A-\x40\x5B-\x60\x7B-\x7E\x00-\x1F]+", ""), F.lit(" "))
+    """A line in lower case without ASCII punctuation and control characters, its words one space apart."""
+    bare = F.regexp_replace(F.lower(line), r"[\x21-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F\x00-\x08\x0E-\x1F]+", "")
+    return F.btrim(F.regexp_replace(bare, r"[\x09-\x0D\x85\p{Z}]+", " "), F.lit(" "))
 
 
 def _each_line(docs: DataFrame) -> DataFrame:
@@ -33,13 +36,13 @@ def _each_line(docs: DataFrame) -> DataFrame:
     lines = docs.where("text is not null").select(
         "doc_id", F.xxhash64("doc_id", "text").alias("row"), F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     lines = lines.select("doc_id", "row", "line_no", F.explode(F.array(normalised(F.col("line")))).alias("line"))
-    return lines.where(F.size(F.split("line", " +")) >= LEAST_WORDS).withColumn("hash", F.xxhash64("line"))
+    return lines.where(F.length("line") >= LEAST_CHARS).withColumn("hash", F.xxhash64("line"))
 
 
 def _keys(distinct: DataFrame) -> DataFrame:
     """The grams by which each line is looked up: ``key``, ``hash``, ``length`` of the line and place ``at`` in it."""
     length = F.length("line")
-    some = distinct.select("hash", "line").repartition("hash")
+    some = distinct.where((length >= NEAR_CHARS) | (F.size(F.split("line", " ")) >= NEAR_WORDS)).select("hash", "line").repartition("hash")
     sizes = F.array(*[F.when((length >= least) & (length <= most if most else F.lit(True)), size) for least, most, size in GRAMS])
     sized = some.select("hash", "line", length.alias("length"), F.explode(F.array_compact(sizes)).alias("size"))
     chunks = F.transform(F.sequence(F.lit(0), F.floor((F.col("length") - 1) / CHUNK).cast("int")),
@@ -148,7 +151,7 @@ def remove_repeats(docs: DataFrame, report: bool = False) -> DataFrame:
 
     All rows and columns stay; a text that loses all its lines is empty, and
     a column ``n_chars`` follows the text. Null texts, lines of fewer than
-    five words and empty tables are left as they are. Rows that repeat the id
+    six characters and empty tables are left as they are. Rows that repeat the id
     and text of another row get the same text as that row. With ``report``,
     only ``doc_id``, ``text``, ``n_lines`` and ``n_removed`` are returned.
     """

@@ -161,6 +161,11 @@ def test_near_lines_of_many_words(spark):
     assert kept_lines(spark, texts) == {0: texts[0], 1: "", 2: texts[2]}
 
 
+def test_repeated_lines_of_few_words_or_without_spaces(spark):
+    texts = ["All rights reserved\n" + "漢字仮名交じり文の長い行" * 3, "all rights  reserved.\n" + "漢字仮名交じり文の長い行" * 3, "a\tbc\tdef\tgh", "a bc def gh", "12", "12"]
+    assert kept_lines(spark, texts) == {0: texts[0], 1: "", 2: texts[2], 3: "", 4: "12", 5: "12"}
+
+
 def test_token_counts_and_packing(docs, empty, tmp_path):
     from tokenizers import Tokenizer
 
