@@ -15,8 +15,8 @@ SYMBOLS = "[#*$%&|<>]"
 CLASSES = (r"\p{Lu}", "[0-9]", r"[.,;:!?'\"()-]", SYMBOLS)
 #: Common words per language that have a bin of their own.
 COMMON_WORDS = 50
-#: Languages with less than this share of all words get no reference; so there are at most 100.
-LEAST_SHARE = 0.01
+#: Languages with fewer words than this get no reference.
+LEAST_WORDS = 1000
 
 
 @dataclass(frozen=True)
@@ -55,14 +55,14 @@ def references(docs: DataFrame) -> References:
     """Learn each language's histograms from all ``docs`` with a ``lang`` and a text.
 
     The driver receives ``COMMON_WORDS`` words and five shares per language
-    that has at least ``LEAST_SHARE`` of the words.
+    that has at least ``LEAST_WORDS`` words.
     """
     texts = docs.where("lang is not null and text is not null").select("lang", "text")
     words = texts.select("lang", F.explode(_words(F.col("text"))).alias("word")).groupBy("lang", F.xxhash64("word").alias("word")).count()
     by_count = Window.partitionBy("lang").orderBy(F.desc("count"), "word")
     counts = written(words, "words")
     total = {r["lang"]: r["n"] for r in counts.groupBy("lang").agg(F.sum("count").alias("n")).collect()}
-    common: dict[str, dict[int, float]] = {lang: {} for lang, n in total.items() if n >= max(LEAST_SHARE * sum(total.values()), 1)}
+    common: dict[str, dict[int, float]] = {lang: {} for lang, n in total.items() if n >= LEAST_WORDS}
     top = counts.withColumn("place", F.row_number().over(by_count)).where(F.col("place") <= COMMON_WORDS)
     for r in top.where(F.col("lang").isin(list(common))).collect():
         common[r["lang"]][r["word"]] = r["count"] / total[r["lang"]]
@@ -140,32 +140,52 @@ def measures(known: References, limits: Limits = Limits(), text: str = "text", l
     Its fields are ``n_words``, ``word_chars``, ``n_symbols``,
     ``n_dup_lines``, ``n_repeat_words``, ``class_distance``,
     ``common_distance``, ``base_failed`` and ``kept``. A null text has no
-    words and fails. A row whose language is null or has no reference is
-    judged by the base rules alone, and so is a text too short for a distance;
-    that distance is then null.
+    words and fails. A row whose language is null is compared with
+    the reference whose common words are nearest. So is a row whose language
+    has no reference, but by character classes alone: all of its words are
+    foreign to every reference, also in a good text. Where a text is too short
+    for a distance, that distance is null.
     """
     body = F.coalesce(F.col(text), F.lit(""))
     with_words = F.filter(F.split(body, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
     langs = sorted(known.classes)
     words_known = sorted({w for shares in known.common.values() for w in shares})
+    references_by_lang = _map({x: x for x in langs}, lambda x: F.struct(
+        F.array(*map(F.lit, known.classes[x])).alias("classes"), _map(known.common[x], F.lit).alias("common")))
 
     def of_words(words):
         return let(F.length(F.array_join(words, "")), lambda chars: let(
             F.transform(words, lambda w: F.xxhash64(w)), lambda hashes: of_hashes(chars, hashes)))
 
+    def class_shares(n):
+        rest = n[len(CLASSES)] - sum((n[i] for i in range(1, len(CLASSES))), n[0])
+        return F.transform(F.array(*[n[i] for i in range(len(CLASSES))], rest), lambda x: x / F.greatest(n[len(CLASSES)], F.lit(1)))
+
+    def distances(count, hashes, own):
+        def of_classes(ref):
+            return _distance(F.aggregate(F.zip_with(own, ref["classes"], _divergence), F.lit(0.0), lambda a, x: a + x))
+
+        def to(ref):
+            return F.struct(F.when(count >= limits.common_words, _common_distance(hashes, ref["common"], words_known)).alias("common"),
+                            of_classes(ref).alias("classes"))
+
+        def near(ref):
+            return F.struct(_common_distance(hashes, ref["common"], words_known).alias("common"), of_classes(ref).alias("classes"))
+
+        def to_nearest(found):
+            judged_by_words = F.col(lang).isNull() & (count >= limits.common_words)
+            return F.struct(F.when(judged_by_words, found["common"]).alias("common"), found["classes"].alias("classes"))
+
+        return let(F.try_element_at(references_by_lang, F.col(lang)), lambda ref: F.when(ref.isNotNull(), to(ref)).otherwise(
+            let(F.array_min(F.transform(F.map_values(references_by_lang), near)), to_nearest)))
+
     def of_hashes(word_chars, hashes):
         count = F.size(hashes)
         class_distance = common_distance = F.lit(None).cast("double")
         if langs:
-            shares = F.element_at(_map({x: known.classes[x] for x in langs}, lambda v: F.array(*map(F.lit, v))), F.col(lang))
-            own = let(F.array(*_classes(body)), lambda n: F.transform(
-                F.array(*[n[i] for i in range(len(CLASSES))], n[len(CLASSES)] - sum((n[i] for i in range(1, len(CLASSES))), n[0])),
-                lambda x: x / F.greatest(n[len(CLASSES)], F.lit(1))))
-            apart = _distance(F.aggregate(F.zip_with(own, shares, _divergence), F.lit(0.0), lambda a, x: a + x))
-            class_distance = F.when((count >= limits.class_words) & F.col(lang).isin(langs), apart)
-            frequent = F.element_at(_map({x: known.common[x] for x in langs}, lambda v: _map(v, F.lit)), F.col(lang))
-            common_distance = F.when((count >= limits.common_words) & F.col(lang).isin(langs),
-                                     let(frequent, lambda m: _common_distance(hashes, m, words_known)))
+            apart = let(let(F.array(*_classes(body)), class_shares), lambda own: distances(count, hashes, own))
+            both = F.when(count >= limits.class_words, apart)
+            class_distance, common_distance = both["classes"], both["common"]
         return F.struct(
             count.cast("long").alias("n_words"), word_chars.cast("long").alias("word_chars"),
             F.regexp_count(body, F.lit(SYMBOLS)).cast("long").alias("n_symbols"),

@@ -216,6 +216,20 @@ def test_leaks(spark, docs, empty):
     assert decontamination.leaks(empty, benchmark).count() == decontamination.leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def test_quality_in_rare_and_unnamed_languages(spark):
+    r = random.Random(3)
+    common = {"aa": prose(40, 30).split(), "bb": prose(41, 30).split()}
+
+    def text(lang, n):
+        return " ".join(r.choice(common[lang]) if r.random() < 0.6 else prose(r.randrange(10**6), 1) for _ in range(n))
+
+    junk = " ".join(f"{r.randrange(10**6)} $%" for _ in range(50))  # made up for the test
+    rows = [("aa", text("aa", 200_000)), ("bb", text("bb", 1500)), ("bb", junk), (None, text("aa", 200)), (None, text("bb", 200)), (None, prose(42, 200)),
+            (None, junk), ("cc", prose(43, 200)), ("cc", junk)]
+    df = spark.createDataFrame([(i, t, lang, None, 1, 1, "x") for i, (lang, t) in enumerate(rows)], SCHEMA)
+    assert sorted(r["doc_id"] for r in quality.keep_good(df).collect()) == [0, 1, 3, 4, 7]
+
+
 def test_quality(docs, empty):
     found = docs.select("doc_id", "text", quality.measures(quality.references(docs)).alias("m")).collect()
     for _, text, m in found:
