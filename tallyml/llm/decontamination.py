@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame
 SHINGLE = 5
 SIMILARITY = 0.8
 #: Sizes of windows in words, each about 1.3 times the one before. An item is
-#: searched by its first and its last words, as many as the largest size that fits.
-SIZES = (5, 7, 9, 12, 16, 21, 27, 35, 46, 60, 78, 101, 131, 170, 221)
+#: searched by windows of the largest size that fits, which together cover it.
+#: So edits that gather in some places of a long item leave other windows whole.
+SIZES = (5, 7, 9, 12, 16, 21, 27, 35, 46)
 #: Fingerprints have four blocks of 16 bits. If two differ in at most 11 bits,
 #: one of their blocks differs in at most 2; blocks are looked up with those flips.
 BLOCKS, FLIPS, RADIUS = 4, 2, 11
@@ -111,7 +112,7 @@ class Items:
             size = max((s for s in SIZES if s <= len(words)), default=None)
             if size:
                 fps, own = _Counters(words).fingerprints(size), self.sizes.setdefault(size, _Size())
-                for place in {0, len(words) - size}:
+                for place in np.unique(np.linspace(0, len(words) - size, -(-len(words) // size)).astype(int)).tolist():
                     own.fps.append(int(fps[place]))
                     own.items.append(number)
                     own.places.append(place)
@@ -122,16 +123,17 @@ class Items:
         """``(document, item, first word, similarity)`` of each item found; the best place in each document."""
         words = np.concatenate([*docs, np.zeros(0, np.uint64)])
         ends = np.cumsum([len(d) for d in docs])
-        counters, places = _Counters(words), set()
+        counters, starts = _Counters(words), Counter()
         for size, own in self.sizes.items():
             at, entry = own.near(counters.fingerprints(size))
-            places.update((int(a), own.items[e], own.places[e]) for a, e in zip(at.tolist(), entry.tolist()))
+            of = np.searchsorted(ends, at, "right")
+            starts.update((doc, own.items[e], a - own.places[e]) for doc, a, e in zip(of.tolist(), at.tolist(), entry.tolist()))
         best: dict[tuple[int, int], tuple[int, float]] = {}
-        for at, item, place in sorted(places):
-            doc = int(np.searchsorted(ends, at, "right"))
+        # Of equally similar places, the one that most windows agree on counts.
+        for doc, item, first in sorted(starts, key=lambda x: (-starts[x], x)):
             begin = int(ends[doc]) - len(docs[doc])
-            start = max(at - place, begin)
-            likeness = self.similarity(item, words[start:min(at - place + self.words[item], int(ends[doc]))])
+            start = max(first, begin)
+            likeness = self.similarity(item, words[start:min(first + self.words[item], int(ends[doc]))])
             if likeness >= SIMILARITY and likeness > best.get((doc, item), (0, 0.0))[1]:
                 best[doc, item] = (start - begin, likeness)
         return [(doc, item, *found) for (doc, item), found in best.items()]
@@ -168,8 +170,9 @@ def _found(items: Items, texts: pa.Array):
 def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Benchmark items (``item_id``, ``text``) that occur in the documents.
 
-    Every window of an item's size is fingerprinted. Windows within 11 bits
-    of an item are compared with it by their five-word shingles, weighted by
+    Every window of up to 46 words is fingerprinted. Where one is within 11 bits
+    of a part of an item, the text around it, as long as the item, is compared
+    with the item by five-word shingles, weighted by
     how often they occur, and count from a similarity of 0.8 on. Case and
     ASCII punctuation don't matter.
 

@@ -216,6 +216,17 @@ def test_leaks(spark, docs, empty):
     assert decontamination.leaks(empty, benchmark).count() == decontamination.leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def test_leaks_of_long_items(spark):
+    items, rows = [], []
+    for i in range(20):
+        item, other = prose(200 + i, 1000 if i % 2 else 220).split(), prose(300 + i, 110).split()
+        copy = [*other[:55], *item[55:-55], *other[55:]] if i % 2 else [*item[:100], *other[:20], *item[120:]]
+        items.append((i, " ".join(item)))
+        rows.append((i, " ".join([prose(400 + i, 30), *copy, prose(500 + i, 30)]), None, None, 1, 1, "x"))
+    found = decontamination.leaks(spark.createDataFrame(rows, SCHEMA), spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted((r["doc_id"], r["item_id"]) for r in found.collect()) == [(i, i) for i in range(20)]
+
+
 def test_quality_in_rare_and_unnamed_languages(spark):
     r = random.Random(3)
     common = {"aa": prose(40, 30).split(), "bb": prose(41, 30).split()}
