@@ -18,6 +18,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tallyml.llm.shared import components, written
 
@@ -53,15 +54,17 @@ def fingerprint(text: bytes, shingle: int, seed: int = 42) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle: int) -> DataFrame:
-    """``doc_id`` and ``fp`` (the 64 bits as a long) of every document; a null text has no words."""
+    """The columns of ``docs`` with ``fp`` (the 64 bits as a long) in place of ``text``; a null text has no words."""
+    rest = docs.drop("text")
 
     def run(batches):
         for batch in batches:
-            texts = batch.column(1).cast(pa.binary()).to_pylist()
+            texts = batch.column(batch.num_columns - 1).cast(pa.binary()).to_pylist()
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([fingerprint(t or b"", shingle) for t in texts], pa.int64())], ["doc_id", "fp"])
+                [*batch.columns[:-1], pa.array([fingerprint(t or b"", shingle) for t in texts], pa.int64())], names)
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, fp long")
+    names = [*rest.columns, "fp"]
+    return docs.select(*rest.columns, "text").mapInArrow(run, StructType([*rest.schema, StructField("fp", LongType())]))
 
 
 def _syndromes() -> np.ndarray:
@@ -192,6 +195,12 @@ def _edges(found: set[tuple[int, int]]):
         yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
 
+def _rooted(distinct: DataFrame, max_bits: int) -> DataFrame:
+    """``distinct`` fingerprints ``fp`` with the ``root`` of their group."""
+    reached = components(links(distinct, max_bits)).withColumnRenamed("node", "fp")
+    return distinct.join(reached, "fp", "left").withColumn("root", F.coalesce("root", "fp"))
+
+
 def groups(docs: DataFrame, shingle: int = 5, max_bits: int = 3) -> DataFrame:
     """The near-duplicate group of every document.
 
@@ -201,10 +210,8 @@ def groups(docs: DataFrame, shingle: int = 5, max_bits: int = 3) -> DataFrame:
     are linked like others. Rows with the same id are separate rows of one
     document. A group whose ids are all null has a null ``component_id``.
     """
-    marked = written(fingerprints(docs, shingle), "fingerprints")
-    distinct = marked.groupBy("fp").agg(F.min("doc_id").alias("lowest"))
-    reached = components(links(distinct, max_bits)).withColumnRenamed("node", "fp")
-    rooted = distinct.join(reached, "fp", "left").withColumn("root", F.coalesce("root", "fp"))
+    marked = written(fingerprints(docs.select("doc_id", "text"), shingle), "fingerprints")
+    rooted = _rooted(marked.groupBy("fp").agg(F.min("doc_id").alias("lowest")), max_bits)
     lowest = rooted.groupBy("root").agg(F.min("lowest").alias("component_id"))
     named = written(rooted.join(lowest, "root").select("fp", "component_id"), "groups")
     return marked.join(named, "fp").select(
@@ -212,11 +219,15 @@ def groups(docs: DataFrame, shingle: int = 5, max_bits: int = 3) -> DataFrame:
 
 
 def keep_one(docs: DataFrame, shingle: int = 5, max_bits: int = 3) -> DataFrame:
-    """``docs`` with one document of each near-duplicate group, the one with the smallest id.
+    """``docs`` with one row of each near-duplicate group, the one with the smallest id.
 
-    Of rows that repeat a kept id, one stays. Documents without an id stay
-    only if no document with an id is in their group, and then one of them.
+    Rows are told apart by their place in the table, so different texts that
+    share an id, or have none, all stay. A row without an id is kept only if
+    its group has no row with one.
     """
-    found = groups(docs, shingle, max_bits)
-    kept = found.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["doc_id"]), "left_semi").dropDuplicates(["doc_id"])
+    rows = written(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    marked = written(fingerprints(rows.select("doc_id", "_row", "text"), shingle), "fingerprints")
+    rooted = _rooted(marked.select("fp").distinct(), max_bits)
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")).alias("first")
+    kept = marked.join(rooted, "fp").groupBy("root").agg(first).select("first._row")
+    return rows.join(kept, "_row", "left_semi").select(*docs.columns)

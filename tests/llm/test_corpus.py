@@ -79,6 +79,12 @@ def test_near_duplicate_groups(docs, empty):
     assert near_duplicates.groups(empty).count() == 0
 
 
+def test_one_row_of_each_group_stays(spark):
+    rows = [(None, prose(30, 50)), (None, prose(31, 50)), (1, prose(32, 50)), (1, prose(33, 50)), (1, prose(33, 50)), (None, prose(32, 50)), (2, prose(33, 50))]
+    kept = near_duplicates.keep_one(spark.createDataFrame([(i, t, None, None, 1, 1, "x") for i, t in rows], SCHEMA), 4, 4)
+    assert Counter((r["doc_id"], r["text"]) for r in kept.collect()) == Counter(rows[:4])
+
+
 def test_languages(spark, empty):
     rows = [(i, " ".join(random.Random(i).choices(w, k=30)), lang, None, 1, 1, "x") for i in range(40)
             for lang, w in (("en", "the and that with this from".split()), ("fr", "les des une dans pour avec".split()))]
