@@ -238,14 +238,32 @@ def trapezoid_area(curve: DataFrame, by: list[str]) -> DataFrame:
         .alias("area"))
 
 
+def binned_ladder(ladder: DataFrame, by: list[str], max_bins: int = 1000) -> DataFrame:
+    """The ladder thinned to at most ``max_bins`` exact points, one per bin of consecutive scores.
+
+    Bins hold about equal shares of the rows of both classes, and a score with
+    more rows than a bin's share has a bin of its own. A group with at most
+    ``max_bins`` distinct scores keeps them all.
+    """
+    half = max(max_bins // 2, 1)  # one half for even bins, the other for heavy scores
+
+    def share(pos, neg):  # in units of a bin's share
+        return (F.coalesce(_safe_div(F.col(pos), F.col("P")), F.lit(0.0)) + F.coalesce(_safe_div(F.col(neg), F.col("Q")), F.lit(0.0))) * half / 2
+
+    few = F.col("D") <= max_bins
+    bins = ladder.select("*", F.when(few, F.col("point")).otherwise(F.least(F.ceil(share("pos_ge", "neg_ge")), F.lit(half))).alias("_bin"),
+                         (~few & (share("pos", "neg") >= 1)).alias("_heavy"))
+    return bins.groupBy(*by, "_bin", "_heavy").agg(
+        F.min("score").alias("score"), *[F.max(c).alias(c) for c in ("pos_ge", "neg_ge", "point", "P", "Q", "D")]).drop("_bin", "_heavy")
+
+
 def roc_auc_binned(scored: DataFrame, by: list[str], max_bins: int = 1000,
                    score: str = "score", label: str = "label", name: str = "auc") -> DataFrame:
     """ROC area from at most ``max_bins`` score bins: the trapezoid area under
-    the thinned curve (runs of consecutive distinct scores merged into one
-    bin). NULL when a class is empty. The thinned curve has at most
+    the curve through the bins' ends (see :func:`binned_ladder`). NULL when a class is empty. The thinned curve has at most
     ``max_bins + 2`` points per group, so the area window is bounded."""
     ladder = score_ladder(scored, by, score, label)
-    curve = roc_points(downsampled_ladder(ladder, max_bins), by)
+    curve = roc_points(binned_ladder(ladder, by, max_bins), by)
     area = trapezoid_area(curve, by)
     valid = ladder.groupBy(*by).agg(((F.first("P") > 0) & (F.first("Q") > 0)).alias("_ok"))
     return join_on(area, valid, by).select(*by, F.when(F.col("_ok"), F.col("area")).alias(name))

@@ -171,3 +171,14 @@ def test_single_class_edge_cases(spark):
     pts = sorted(M.roc_curve(df, ["model"]).collect(), key=lambda r: r.point)
     assert [(p.point, p.threshold, p.fpr, p.tpr) for p in pts] == [
         (0, None, 0.0, 0.0), (1, 0.7, 0.0, 0.5), (2, 0.3, 0.0, 1.0), (3, None, 1.0, 1.0)]
+
+
+def test_binned_area_with_most_rows_on_two_scores(spark):
+    rare = spark.range(5000).selectExpr("'m' AS model", "id / 5000D AS score", "CAST(id % 2 AS DOUBLE) AS label")
+    heavy = spark.range(200_000).selectExpr("'m' AS model", "IF(id % 10 < 5, 0.50001D, 0.50002D) AS score",
+                                            "CAST(IF(id % 10 IN (0, 5, 6, 7, 8), 1, 0) AS DOUBLE) AS label")
+    scored = rare.union(heavy)
+    exact, binned = (f(scored, ["model"]).first()["auc"] for f in (M.roc_auc, M.roc_auc_binned))
+    assert exact > 0.7 and abs(binned - exact) <= 0.01 * exact
+    ladder = M.binned_ladder(M.score_ladder(scored, ["model"]), ["model"])
+    assert ladder.count() <= 1000
