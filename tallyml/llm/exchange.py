@@ -47,7 +47,7 @@ def in_parts(docs: DataFrame, *columns: Column | str) -> tuple[DataFrame, int]:
 
 def packed(values: np.ndarray) -> bytes:
     """Numbers with their bytes of equal weight side by side, which compresses well if most are small."""
-    return values.view(np.uint8).reshape(len(values), -1).T.tobytes()
+    return values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
 
 
 def unpacked(data: bytes, kind: str) -> np.ndarray:

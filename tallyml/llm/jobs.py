@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyml.llm import decontamination, language, lines, near_duplicates, packing, passages, quality, scoring, sharding, token_counts
+from tallyml.llm import decontamination, language, lines, near_duplicates, packing, passages, quality, scoring, sharding, similar_sets, token_counts
 from tallyml.llm.shared import documents
 from tallyml.llm.tokenizing import tokenizer_path
 from tallyml.session import run_folder
@@ -75,3 +75,8 @@ def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     """Pack all documents into windows of 2,048 tokens; one row per piece, with a checksum of its ids."""
     pieces = packing.pack(documents(spark, data_dir), tokenizer_path("word_bpe_49k.json", tokenizer_dir))
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group documents of which 85% of the distinct four-word shingles are the same."""
+    return similar_sets.groups(documents(spark, data_dir), shingle=4, percent=85)
