@@ -110,7 +110,8 @@ def best(queries: DataFrame, candidates: DataFrame, k: int, same: bool) -> DataF
     are dealt into blocks, and every task compares one block of each.
     """
     groups = queries.count() // QUERIES + 1
-    blocks = candidates.count() // CANDIDATES + 1
+    rows, cores = candidates.count(), candidates.sparkSession.sparkContext.defaultParallelism
+    blocks = max(rows // CANDIDATES, min(rows // 512, cores)) + 1
     left = queries.withColumn("g", F.pmod(F.xxhash64("id", "tag"), F.lit(groups))).withColumn(
         "b", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
     right = candidates.withColumn("b", F.pmod(F.xxhash64("id"), F.lit(blocks))).withColumn(
