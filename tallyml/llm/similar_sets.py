@@ -165,7 +165,7 @@ def _links(keys: list[int], roots: np.ndarray, tokens: list[np.ndarray], sizes:
     return found
 
 
-def _compare(grouped: DataFrame, visits: DataFrame, sets: DataFrame, within: bool, percent: int) -> DataFrame:
+def _compare(grouped: DataFrame, visits: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links ``(a, b)`` between the sets of each group, and between them and the sets that visit it.
 
     ``grouped`` has ``key, row, n, team, root`` of every set, and ``visits`` the ``key`` and ``team`` of visitors.
@@ -176,7 +176,7 @@ def _compare(grouped: DataFrame, visits: DataFrame, sets: DataFrame, within: boo
     coming = written(visits.join(grouped.drop("team"), "key"), "visits")
     guests = coming.groupBy("team").agg(F.ceil(F.sum("n") / MOST_SHINGLES).alias("parts"))
     size = grouped.groupBy("team").agg(F.count("*").alias("size"))
-    opened = written(size.join(guests, "team", "left").where(F.col("parts").isNotNull() | (F.lit(within) & (F.col("size") > 1)))
+    opened = written(size.join(guests, "team", "left").where(F.col("parts").isNotNull() | (F.col("size") > 1))
                      .select("team", F.coalesce("parts", F.lit(1)).cast("int").alias("parts")), "opened-groups")
     own = grouped.join(hinted(opened), "team").select("*", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.lit(0).alias("guest"))
     from_afar = coming.join(hinted(opened), "team").select(
@@ -187,7 +187,7 @@ def _compare(grouped: DataFrame, visits: DataFrame, sets: DataFrame, within: boo
     def arranged(table: pa.Table) -> tuple:
         table = table.sort_by([("guest", "ascending"), ("key", "ascending")])
         members = int((table.column("guest").to_numpy() == 0).sum())
-        return table, table.column("root").to_numpy().copy(), table.column("n").to_numpy(), members, within and table.column("part")[0].as_py() == 0
+        return table, table.column("root").to_numpy().copy(), table.column("n").to_numpy(), members, table.column("part")[0].as_py() == 0
 
     def sift(table: pa.Table) -> pa.Table:
         table, roots, sizes, members, inside = arranged(table)
@@ -219,8 +219,8 @@ def groups(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
     No pair is lost: which groups there are only affects the time. First,
     every set is compared within its group and with the one other group that
     shares most of its rare shingles, which links large clusters of copies.
-    Then the components so far become the groups, and the matrix says which of
-    them can hold something similar that isn't linked yet.
+    Then larger groups are made, and the matrix says which of them can hold
+    something similar that isn't linked yet.
     """
     if not 50 < percent <= 100:
         raise ValueError("percent must be over 50 and at most 100")
@@ -240,23 +240,26 @@ def groups(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
     first = (shared.withColumn("first", F.min("team").over(by_token)).where("first <> team")
              .groupBy("key", "first").agg(F.count("*").alias("overlap")).where(F.col("overlap") >= SHARED)
              .groupBy("key").agg(F.max_by("first", F.struct("overlap", "first")).alias("team")))
-    links = written(_compare(grouped, first, sets, True, percent), "first-links")
+    first = written(first, "first-visits")
+    links = written(_compare(grouped, first, sets, percent), "first-links")
     roots = hinted(components(links).withColumnRenamed("node", "key"))
 
-    # What is linked by now makes up the groups. Sets visit groups of larger components than their own.
-    rooted = written(grouped.drop("root", "team").join(roots, "key", "left").withColumn("root", F.coalesce("root", "key")), "rooted-sets")
-    size = rooted.groupBy("root").agg(F.count("*").alias("size"), F.ceil(F.sum("n") / MOST_SHINGLES).alias("parts"))
-    team = F.xxhash64("root", F.pmod(F.xxhash64("key"), F.col("parts")))
-    grouped = written(rooted.join(size, "root").select("key", "row", "n", "root", team.alias("team"), "size"), "regrouped-sets")
+    # Larger groups leave fewer visits: components whose first members met in the same group are put together.
+    leads = written(grouped.select(F.col("key").alias("root"), F.col("team").alias("own")).join(first.toDF("root", "lead"), "root", "left")
+                    .select("root", F.coalesce("lead", "own").alias("lead")), "leads")
+    rooted = written(grouped.drop("root", "team").join(roots, "key", "left").withColumn("root", F.coalesce("root", "key")).join(leads, "root"), "rooted-sets")
+    size = rooted.groupBy("lead").agg(F.ceil(F.sum("n") / MOST_SHINGLES).alias("parts"))
+    team = F.xxhash64("lead", F.pmod(F.xxhash64("key"), F.col("parts")))
+    grouped = written(rooted.join(size, "lead").select("key", "row", "n", "root", team.alias("team")), "regrouped-sets")
     # Shingles that only one component has lead to nothing new.
     several = F.min("root").over(by_token) < F.max("root").over(by_token)
-    open_ = written(shared.select("key", "token").join(grouped.select("key", "root", "team", "size"), "key")
+    open_ = written(shared.select("key", "token").join(grouped.select("key", "root", "team"), "key")
                     .withColumn("several", several).where("several").drop("several"), "open-shingles")
-    matrix = open_.select("token", F.struct("size", "team").alias("to"), F.col("root").alias("other")).distinct()
-    asked = open_.join(matrix, "token").where((F.struct("size", "team") < F.col("to")) & (F.col("root") != F.col("other")))
-    further = asked.groupBy("key", F.col("to.team").alias("team")).agg(F.count("*").alias("overlap")).where(
+    matrix = open_.groupBy("token", F.col("team").alias("to")).agg(F.min("root").alias("low"), F.max("root").alias("high"))
+    asked = open_.join(matrix, "token").where((F.col("team") < F.col("to")) & ((F.col("low") != F.col("root")) | (F.col("high") != F.col("root"))))
+    further = asked.groupBy("key", F.col("to").alias("team")).agg(F.count("*").alias("overlap")).where(
         F.col("overlap") >= SHARED).select("key", "team")
-    links = links.union(written(_compare(grouped, further, sets, False, percent), "further-links"))
+    links = links.union(written(_compare(grouped, further, sets, percent), "further-links"))
 
     linked = distinct.join(components(links).withColumnRenamed("node", "key"), "key", "left").withColumn("root", F.coalesce("root", "key"))
     named = linked.groupBy("root").agg(F.min("lowest").alias("component_id"), F.sum("copies").alias("copies")).where("copies > 1")
