@@ -85,6 +85,32 @@ def classification_metrics(scored: DataFrame, by: list[str], label: str = "label
                                   prediction)
 
 
+def paired_comparison(scored: DataFrame, name: str = "model", record: str = "record_id", label: str = "label",
+                      prediction: str = "prediction") -> DataFrame:
+    """For each pair of models, on how many shared records both, one or neither is right.
+
+    Each record is gathered once with what every model made of it. Records
+    with the same outcome are then counted together, and only these few
+    outcomes are spread into pairs. Copies of a row count once.
+    ``chi_square`` is McNemar's statistic (above 3.84 a difference is chance in
+    fewer than one in twenty cases), NULL if the models never differ. A row without a label or prediction
+    counts as wrong.
+    """
+    right = F.coalesce(F.col(label) == F.col(prediction), F.lit(False))
+    outcomes = (scored.groupBy(record).agg(F.sort_array(F.collect_set(F.struct(F.col(name).alias("model"), right.alias("right")))).alias("all"))
+                .groupBy("all").agg(F.count(F.lit(1)).alias("n")))
+    pairs = outcomes.select("n", "all", F.explode("all").alias("a")).select("n", "a", F.explode("all").alias("b")).where("a.model < b.model")
+
+    def records(condition: str) -> Column:
+        return F.sum(F.when(F.expr(condition), F.col("n")).otherwise(0))
+
+    counts = pairs.groupBy(F.col("a.model").alias("model_a"), F.col("b.model").alias("model_b")).agg(
+        F.sum("n").alias("records"), records("a.right AND b.right").alias("both_right"), records("a.right AND NOT b.right").alias("only_a_right"),
+        records("b.right AND NOT a.right").alias("only_b_right"), records("NOT a.right AND NOT b.right").alias("both_wrong"))
+    a, b = F.col("only_a_right").cast("double"), F.col("only_b_right").cast("double")
+    return counts.withColumn("chi_square", F.try_divide((a - b) * (a - b), a + b))
+
+
 # ---------------------------------------------------------------- the score ladder
 
 def score_ladder(scored: DataFrame, by: list[str], score: str = "score", label: str = "label",

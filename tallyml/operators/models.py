@@ -202,3 +202,16 @@ def best_params(result: TuningResult, spark: SparkSession, names: list[str] | No
     point = result.best_point
     names = names or list(point)
     return spark.createDataFrame([(n, str(point[n])) for n in names], "param string, value string")
+
+
+def parameter_map(model: PipelineModel, spark: SparkSession) -> DataFrame:
+    """Every parameter that the fitted ensemble was trained with, as ``param, value`` text rows.
+
+    The values are read from the model itself. Booleans are ``true`` or
+    ``false``, and an unset column name is empty.
+    """
+    def text(value) -> str:
+        return str(value).lower() if isinstance(value, bool) else str(value)
+
+    found = {p.name: v for p, v in model.stages[-1].extractParamMap().items()}
+    return spark.createDataFrame([(n, text(v)) for n, v in sorted(found.items())], "param string, value string")

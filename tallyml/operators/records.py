@@ -82,10 +82,11 @@ def with_line_status(df: DataFrame, numeric_positions: list[int], label_position
 
 
 def status_of_pieces(trimmed: Column, pieces: Column, numeric_positions: list[int], label_position: int,
-                     labels: list[str], width: int, allow_long: bool = False) -> Column:
+                     labels: list[str] | None, width: int, allow_long: bool = False) -> Column:
     """The status of :func:`with_line_status` from an already trimmed and split line.
 
-    With ``allow_long``, extra pieces are no defect and the other ones are looked for.
+    With ``allow_long``, extra pieces are no defect and the other ones are
+    looked for. Without ``labels``, the label may be anything.
     """
     bad_number = F.lit(False)
     for i in numeric_positions:
@@ -98,5 +99,5 @@ def status_of_pieces(trimmed: Column, pieces: Column, numeric_positions: list[in
             .when(n < width, "short")
             .when((n > width) & (not allow_long), "long")
             .when(bad_number, "bad_number")
-            .when(~label_piece.isin(*labels), "bad_label")
+            .when(F.lit(False) if labels is None else ~label_piece.isin(*labels), "bad_label")
             .otherwise("ok"))

@@ -7,11 +7,14 @@ hot account) is combined before the shuffle and never lands in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml.feature import StopWordsRemover
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyml.functions.text import (LETTERS, letter_count, line_words, ngrams,
                                     split_lines, text_words, without_words)
+from tallyml.session import run_folder
+from tallyml.sources.tables import write_table
 
 # Largest stop-word list shipped to tasks as a literal hash set.
 MAX_INLINE_STOP_WORDS = 10_000
@@ -118,7 +121,7 @@ def ngram_counts(df: DataFrame, text: str = "text", n: int = 2, by: list[str] |
     """
     by = list(by or [])
     if stop_words is not None and stop_words.inline is None:
-        return _ngram_counts_after_join(df, text, n, by, name, stop_words)
+        return _ngram_counts_after_join(df.select(*by, _col(text).alias("_text")), n, by, name, stop_words)
     inline = stop_words.inline if stop_words is not None else []
     lines = df.select(*by, F.explode(split_lines(text)).alias("_line"))
     words_per_line = lines.select(*by, without_words(line_words("_line"), inline).alias("_w"))
@@ -126,30 +129,22 @@ def ngram_counts(df: DataFrame, text: str = "text", n: int = 2, by: list[str] |
             .groupBy(*by, name).agg(F.count(F.lit(1)).alias("count")))
 
 
-def _ngram_counts_after_join(df: DataFrame, text: str, n: int, by: list[str], name: str,
-                             stop_words: "StopWords") -> DataFrame:
+def _ngram_counts_after_join(df: DataFrame, n: int, by: list[str], name: str, stop_words: "StopWords") -> DataFrame:
     """N-gram counts after removing a stop-word list too large to inline.
 
-    Tokens are exploded with their line and position, the list is removed by
-    a shuffle anti-join, and the remaining words of each line are paired by a
-    window over the line. Rows of ``df`` must be distinct in ``stop_words.row_keys``
-    or exact copies of each other (copies are folded and counted with their
-    multiplicity).
+    The lines are numbered in a written table, so the numbers stay fixed and
+    equal lines stay apart. Their words lose the list's in an anti-join and
+    are paired again by a window over the line.
     """
-    row_keys = list(stop_words.row_keys)
-    if not row_keys:
-        raise ValueError("row_keys are needed to remove a large stop-word list before pairing")
-    keys = list(dict.fromkeys(row_keys + by))
-    toks = stop_words.drop_from(tokenize(df, text, keys))
-    line = keys + ["line_no"]
-    folded = toks.groupBy(*line, "pos", "word").agg(F.count(F.lit(1)).alias("_copies"))
-    w = Window.partitionBy(*line).orderBy("pos")
+    path = run_folder(df.sparkSession, "numbered_lines") + "/lines"
+    numbered = df.select(*by, F.explode(split_lines("_text")).alias("_line")).withColumn("_row", F.monotonically_increasing_id())
+    write_table(numbered, path)
+    lines = df.sparkSession.read.parquet(path)
+    toks = stop_words.drop_from(lines.select(*by, "_row", F.posexplode(line_words("_line")).alias("pos", "word")))
+    w = Window.partitionBy("_row").orderBy("pos")
     parts = [F.col("word")] + [F.lead("word", k).over(w) for k in range(1, n)]
-    gram = F.concat_ws(" ", *parts)
-    last = parts[-1]
-    pairs = folded.select(*by, last.isNotNull().alias("_full"), gram.alias(name), "_copies")
-    return (pairs.where("_full").groupBy(*by, name)
-            .agg(F.sum("_copies").cast("long").alias("count")))
+    grams = toks.select(*by, parts[-1].isNotNull().alias("_full"), F.concat_ws(" ", *parts).alias(name))
+    return grams.where("_full").groupBy(*by, name).agg(F.count(F.lit(1)).alias("count"))
 
 
 # ---------------------------------------------------------------- stop words
@@ -166,10 +161,8 @@ class StopWords:
     """
 
     def __init__(self, table: DataFrame, column: str = "word",
-                 max_inline: int = MAX_INLINE_STOP_WORDS, row_keys: list[str] | None = None,
-                 max_broadcast: int = MAX_BROADCAST_STOP_WORDS):
+                 max_inline: int = MAX_INLINE_STOP_WORDS, max_broadcast: int = MAX_BROADCAST_STOP_WORDS):
         self.table = table.select(F.col(column).alias("word")).where(F.col("word").isNotNull()).distinct()
-        self.row_keys = list(row_keys or [])
         self.inline: list[str] | None = None
         self.broadcast = False
         bounded = self.table.limit(max_inline + 1).collect() if max_inline > 0 else None
@@ -178,6 +171,11 @@ class StopWords:
         elif max_broadcast > 0:
             self.broadcast = self.table.limit(max_broadcast + 1).count() <= max_broadcast
 
+    @classmethod
+    def english(cls, spark: SparkSession) -> "StopWords":
+        """Spark's own list of English stop words."""
+        return cls(spark.createDataFrame([(w,) for w in StopWordsRemover.loadDefaultStopWords("english")], "word string"))
+
     def drop_from(self, tokens: DataFrame, column: str = "word") -> DataFrame:
         """Rows of ``tokens`` whose ``column`` equals no list entry."""
         if self.inline is not None:
@@ -226,6 +224,28 @@ def top_k(counts: DataFrame, key: str, k: int, count: str = "count",
     return counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
 
 
+def rising(counts: DataFrame, k: int) -> DataFrame:
+    """Per month, the ``k`` words whose share of all words rose most against the calendar month before.
+
+    ``counts`` has ``month, word, count``. All rises of a month have the same
+    denominator, so they are ranked by their numerators, which are whole
+    numbers; ties go by word. A word that is new in a month had a share of 0.
+    A month after one without words has no rows. Returns ``month, rank, word,
+    count, rise``.
+    """
+    before = F.add_months("month", -1)
+    totals = counts.groupBy("month").agg(F.sum("count").cast("decimal(19,0)").alias("total"))
+    last = totals.select(F.add_months("month", 1).alias("month"), F.col("total").alias("last_total"))
+    in_order = Window.partitionBy("word").orderBy("month")
+    earlier = F.when(F.lag("month").over(in_order) == before, F.lag("count").over(in_order))
+    with_last = counts.withColumn("earlier", F.coalesce(earlier, F.lit(0))).join(totals.join(last, "month"), "month")
+    more = F.col("count").cast("decimal(19,0)") * F.col("last_total") - F.col("earlier").cast("decimal(19,0)") * F.col("total")
+    rises = with_last.withColumn("more", more).where("more > 0")
+    ranked = top_k(rises, "word", k, count="more", by=["month"])
+    share = F.col("more").cast("double") / (F.col("total").cast("double") * F.col("last_total").cast("double"))
+    return ranked.select("month", "rank", "word", "count", share.alias("rise"))
+
+
 # ---------------------------------------------------------------- profiles
 
 def per_row_stats(df: DataFrame, text: str = "text", keys: list[str] | None = None) -> DataFrame:

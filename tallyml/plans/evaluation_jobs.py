@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tallyml.functions.records import field, is_record_line, null_if_missing, split_fields, strip_trailing
 from tallyml.operators import metrics as M
 from tallyml.session import run_folder
-from tallyml.sources.records import CENSUS_FIELDS
+from tallyml.sources.records import CENSUS_CATEGORICAL, CENSUS_FIELDS
 from tallyml.sources.tables import read_latest, read_table, write_version
 
 BY_MODEL = ["model"]
@@ -251,3 +251,59 @@ r AS (SELECT model, sex, count(*) AS rows, avg(CASE WHEN prediction = label THEN
       FROM m GROUP BY model, sex)
 SELECT r.model, r.sex, CAST(r.rows AS BIGINT) AS rows, pq_.auc, r.accuracy
 FROM r LEFT JOIN pq_ ON r.model = pq_.model AND r.sex IS NOT DISTINCT FROM pq_.sex"""
+
+
+def census_scoring_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ROC area and accuracy of each model for every value of the categorical census fields.
+
+    Returns ``model, field, value, rows, auc, accuracy``; NULL is a value of
+    its own. Score rows are joined to their record once. What they have in
+    common per field, value and score is then counted, and one score ladder
+    gives the areas of all segments.
+    """
+    lines = read_table(spark, data_dir, "census_test").select("line_id", strip_trailing("value").alias("_t"))
+    pieces = lines.where(is_record_line("_t")).select("line_id", split_fields("_t").alias("_p"))
+    values = F.array(*[F.struct(F.lit(f).alias("field"), null_if_missing(field("_p", CENSUS_FIELDS.index(f))).alias("value"))
+                       for f in CENSUS_CATEGORICAL])
+    records = pieces.select("line_id", values.alias("segments"))
+    folded = (_scores(spark, data_dir).groupBy("model", "record_id", "label", "score", "prediction")
+              .agg(F.count(F.lit(1)).alias("_w")))
+    by = ["model", "field", "value"]
+    matched = (folded.join(records, folded["record_id"] == records["line_id"])
+               .select("model", "label", "score", "prediction", "_w", F.explode("segments").alias("_s"))
+               .select("model", "_s.field", "_s.value", "label", "score", "prediction", "_w")
+               .groupBy(*by, "label", "score", "prediction").agg(F.sum("_w").alias("_w")))
+    right = F.when(F.col("prediction") == F.col("label"), F.col("_w")).otherwise(0)
+    rows = matched.groupBy(*by).agg(F.sum("_w").alias("rows"), (F.sum(right) / F.sum("_w")).alias("accuracy"))
+    return M.join_on(rows, M.roc_auc(matched, by, weight="_w"), by, "left").select(*by, "rows", "auc", "accuracy")
+
+
+_TRIMMED = "rtrim(value, ' ' || chr(9) || chr(13))"
+CENSUS_SCORING_BY_SEGMENT_SQL = f"""
+WITH g AS (SELECT line_id, string_split({_TRIMMED}, ', ') AS p FROM census_test
+           WHERE length({_TRIMMED}) > 0 AND NOT starts_with({_TRIMMED}, '|')),
+f AS ({" UNION ALL ".join(f"SELECT line_id, '{f}' AS field, NULLIF(p[{CENSUS_FIELDS.index(f) + 1}], '?') AS value FROM g" for f in CENSUS_CATEGORICAL)}),
+m AS (SELECT s.model, f.field, f.value, s.label, s.score, s.prediction FROM model_scores s JOIN f ON s.record_id = f.line_id),
+p_ AS (SELECT model, field, value, score AS s, count(*) AS n FROM m WHERE label = 1 GROUP BY ALL),
+q_ AS (SELECT model, field, value, score AS s, count(*) AS n FROM m WHERE label = 0 GROUP BY ALL),
+a AS (SELECT p_.model, p_.field, p_.value,
+             sum(p_.n * q_.n * CASE WHEN p_.s > q_.s THEN 1.0 WHEN p_.s = q_.s THEN 0.5 ELSE 0 END) / sum(p_.n * q_.n) AS auc
+      FROM p_ JOIN q_ ON p_.model = q_.model AND p_.field = q_.field AND p_.value IS NOT DISTINCT FROM q_.value GROUP BY ALL),
+r AS (SELECT model, field, value, CAST(count(*) AS BIGINT) AS rows, avg(CASE WHEN prediction = label THEN 1.0 ELSE 0.0 END) AS accuracy
+      FROM m GROUP BY ALL)
+SELECT r.model, r.field, r.value, r.rows, a.auc, r.accuracy
+FROM r LEFT JOIN a ON r.model = a.model AND r.field = a.field AND r.value IS NOT DISTINCT FROM a.value"""
+
+
+def paired_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often only one of two models is right on the same records, and whether that exceeds chance."""
+    return M.paired_comparison(_scores(spark, data_dir))
+
+
+PAIRED_MODEL_COMPARISON_SQL = """
+WITH s AS (SELECT DISTINCT model, record_id, prediction = label AS r FROM model_scores),
+c AS (SELECT a.model AS model_a, b.model AS model_b, count(*) AS records,
+             count(*) FILTER (WHERE a.r AND b.r) AS both_right, count(*) FILTER (WHERE a.r AND NOT b.r) AS only_a_right,
+             count(*) FILTER (WHERE b.r AND NOT a.r) AS only_b_right, count(*) FILTER (WHERE NOT a.r AND NOT b.r) AS both_wrong
+      FROM s a JOIN s b ON a.record_id = b.record_id AND a.model < b.model GROUP BY 1, 2)
+SELECT *, (only_a_right - only_b_right) ** 2 / nullif(only_a_right + only_b_right, 0) AS chi_square FROM c"""

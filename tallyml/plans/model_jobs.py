@@ -128,6 +128,11 @@ def gbt_best_params(spark: SparkSession, data_dir: str) -> DataFrame:
     return ML.best_params(tuned(spark, data_dir, "gbt"), spark, list(ML.GBT_GRID))
 
 
+def forest_parameter_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``param, value`` of everything that the best forest was trained with, tuned or not."""
+    return ML.parameter_map(tuned(spark, data_dir, "forest").best_model, spark)
+
+
 def forest_feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ranked impurity importances of the best forest refitted on all training rows."""
     return ML.feature_importances(tuned(spark, data_dir, "forest").best_model, FEATURES, spark)

@@ -21,8 +21,8 @@ def _posts(spark: SparkSession, data_dir: str, *cols: str) -> DataFrame:
     return read_table(spark, data_dir, "posts").select(*cols)
 
 
-def _stop_words(spark: SparkSession, data_dir: str, row_keys: list[str] | None = None) -> T.StopWords:
-    return T.StopWords(read_table(spark, data_dir, "stop_words"), "word", row_keys=row_keys)
+def _stop_words(spark: SparkSession, data_dir: str) -> T.StopWords:
+    return T.StopWords(read_table(spark, data_dir, "stop_words"), "word")
 
 
 # Shared DuckDB building blocks: lines with a row id, then words per line.
@@ -205,8 +205,8 @@ GROUP BY g"""
 
 def content_bigram_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bigrams of each line after its stop words are removed: ``bigram, count``."""
-    stop = _stop_words(spark, data_dir, row_keys=["post_id"])
-    return T.ngram_counts(_posts(spark, data_dir, "post_id", "text"), "text", 2,
+    stop = _stop_words(spark, data_dir)
+    return T.ngram_counts(_posts(spark, data_dir, "text"), "text", 2,
                           name="bigram", stop_words=stop)
 
 
@@ -371,3 +371,21 @@ c AS (SELECT account_id, g AS bigram, CAST(count(*) AS BIGINT) AS count
 r AS (SELECT account_id, CAST(row_number() OVER (PARTITION BY account_id ORDER BY count DESC, bigram)
                               AS INTEGER) AS rank, bigram, count FROM c)
 SELECT * FROM r WHERE rank <= 20"""
+
+
+def trending_content_words(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """For each UTC month, the ``k`` content words whose share rose most: ``month, rank, word, count, rise``."""
+    posts = _posts(spark, data_dir, "created_at", "text").select(utc_month("created_at").alias("month"), "text")
+    counts = T.word_counts(posts, "text", by=["month"], stop_words=_stop_words(spark, data_dir))
+    return T.rising(counts, k)
+
+
+TRENDING_CONTENT_WORDS_SQL = "WITH " + _LINES_CTE + r""",
+c AS (SELECT CAST(date_trunc('month', timezone('UTC', created_at)) AS DATE) AS month, word, CAST(count(*) AS HUGEINT) AS n
+      FROM tokens_ WHERE word NOT IN (SELECT word FROM stop_words WHERE word IS NOT NULL) GROUP BY 1, 2),
+t AS (SELECT month, CAST(sum(n) AS HUGEINT) AS total FROM c GROUP BY 1),
+r AS (SELECT c.month, c.word, c.n, c.n * b.total - coalesce(p.n, 0) * t.total AS more, t.total * b.total AS of
+      FROM c JOIN t USING (month) JOIN t b ON b.month = c.month - INTERVAL 1 MONTH
+      LEFT JOIN c p ON p.word = c.word AND p.month = b.month)
+SELECT month, CAST(row_number() OVER w AS INTEGER) AS rank, word, CAST(n AS BIGINT) AS count, CAST(more AS DOUBLE) / of AS rise
+FROM r WHERE more > 0 WINDOW w AS (PARTITION BY month ORDER BY more DESC, word) QUALIFY rank <= 20"""
