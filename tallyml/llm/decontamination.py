@@ -105,9 +105,13 @@ class Items:
         self.sizes: dict[int, _Size] = {}
         self.shingles: list[Counter] = []
         self.words: list[int] = []
+        #: By number of words, the items too short for a shingle, each with the hash of all its words.
+        self.short: dict[int, dict[int, list[int]]] = {}
         for number, text in enumerate(texts):
             words = word_hashes(text)
             self.words.append(len(words))
+            if 0 < len(words) < SHINGLE:
+                self.short.setdefault(len(words), {}).setdefault(int(_mixed(words, len(words))[0]), []).append(number)
             self.shingles.append(Counter(_mixed(words, SHINGLE).tolist()))
             size = max((s for s in SIZES if s <= len(words)), default=None)
             if size:
@@ -129,6 +133,13 @@ class Items:
             of = np.searchsorted(ends, at, "right")
             starts.update((doc, own.items[e], a - own.places[e]) for doc, a, e in zip(of.tolist(), at.tolist(), entry.tolist()))
         best: dict[tuple[int, int], tuple[int, float]] = {}
+        for size, own in self.short.items():
+            grams = _mixed(words, size)
+            at = np.flatnonzero(np.isin(grams, np.fromiter(own, np.uint64, len(own))))
+            of = np.searchsorted(ends, at, "right")
+            for a, doc in zip(at[at + size <= ends[of]].tolist(), of[at + size <= ends[of]].tolist()):
+                for item in own[int(grams[a])]:
+                    best.setdefault((doc, item), (a - int(ends[doc]) + len(docs[doc]), 1.0))
         # Of equally similar places, the one that most windows agree on counts.
         for doc, item, first in sorted(starts, key=lambda x: (-starts[x], x)):
             begin = int(ends[doc]) - len(docs[doc])
@@ -178,7 +189,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     Returns ``doc_id``, ``item_id``, ``first_word`` and ``similarity``, one
     row per document row and item found in it. Null texts hold nothing. Items
-    of fewer than five words have no shingle and are not searched for. Large
+    of fewer than five words have no shingle and are found where all their words stand together. Large
     benchmarks are searched in several passes.
     """
     kind = benchmark.schema["item_id"].dataType.simpleString()
@@ -199,11 +210,14 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     return result
 
 
-def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of ``docs`` in which :func:`leaks` finds nothing, unchanged."""
+def drop_leaks(docs: DataFrame, benchmark: DataFrame, least_words: int = SHINGLE) -> DataFrame:
+    """The rows of ``docs`` in which :func:`leaks` finds nothing, unchanged.
+
+    Items of fewer than ``least_words`` words, which documents also hold by chance, drop nothing.
+    """
     at = docs.columns.index("text")
     for rows in _passes(benchmark):
-        items = Items([r["text"] for r in rows])
+        items = Items([r["text"] for r in rows if len(word_hashes(r["text"])) >= least_words])
 
         def run(batches, items=items):
             for batch in batches:

@@ -155,16 +155,20 @@ def remove_repeats(docs: DataFrame, report: bool = False) -> DataFrame:
     and text of another row get the same text as that row. With ``report``,
     only ``doc_id``, ``text``, ``n_lines`` and ``n_removed`` are returned.
     """
-    spare = hinted(written(repeats(docs), "repeated-lines").toDF("_id", "_row", "_lines"))
-    rows = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
-    joined = rows.join(spare, (F.col("_key") == F.col("_row")) & docs["doc_id"].eqNullSafe(F.col("_id")), "left")
+    spare = hinted(written(repeats(docs.select("doc_id", "text")), "repeated-lines").toDF("spare_id", "spare_row", "lines"))
+    # The caller's columns travel in one struct, so their names can't clash.
+    whole = F.struct(*[docs[f"`{name}`"] for name in docs.columns]).alias("whole")
+    rows = docs.select(whole, "doc_id", "text", F.xxhash64("doc_id", "text").alias("key"))
+    joined = rows.join(spare, (F.col("key") == F.col("spare_row")) & F.col("doc_id").eqNullSafe(F.col("spare_id")), "left")
     text = let(F.split("text", "\n"), lambda x: F.array_join(F.transform(
-        F.array_except(F.sequence(F.lit(0), F.size(x) - 1), F.col("_lines")), lambda i: x[i]), "\n"))
-    cut = joined.withColumn("_text", F.when(F.col("_lines").isNull(), F.col("text")).otherwise(text))
+        F.array_except(F.sequence(F.lit(0), F.size(x) - 1), F.col("lines")), lambda i: x[i]), "\n"))
+    same = F.col("lines").isNull()
+    cut = joined.select("whole", "doc_id", "lines", "text", F.when(same, F.col("text")).otherwise(text).alias("left"))
     if report:
-        return cut.select("doc_id", F.col("_text").alias("text"), F.coalesce(F.size(F.split("text", "\n")), F.lit(0)).alias("n_lines"),
-                          F.when(F.col("_lines").isNull(), 0).otherwise(F.size("_lines")).alias("n_removed"))
+        return cut.select("doc_id", F.col("left").alias("text"), F.coalesce(F.size(F.split("text", "\n")), F.lit(0)).alias("n_lines"),
+                          F.when(same, 0).otherwise(F.size("lines")).alias("n_removed"))
+    own = {name: F.col("whole").getField(name) for name in docs.columns}
     return cut.select(*[
-        F.col("_text").alias("text") if name == "text" else
-        F.when(F.col("_lines").isNull(), F.col(name)).otherwise(F.length("_text")).cast(kind).alias(name) if name == "n_chars" else F.col(name)
+        F.col("left").alias("text") if name == "text" else
+        F.when(same, own[name]).otherwise(F.length("left")).cast(kind).alias(name) if name == "n_chars" else own[name].alias(name)
         for name, kind in docs.dtypes])

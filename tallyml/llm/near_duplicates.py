@@ -223,11 +223,16 @@ def keep_one(docs: DataFrame, shingle: int = 5, max_bits: int = 3) -> DataFrame:
 
     Rows are told apart by their place in the table, so different texts that
     share an id, or have none, all stay. A row without an id is kept only if
-    its group has no row with one.
+    its group has no row with one. Texts without words, null ones too, are
+    one group, and an empty table gives an empty one. All columns are kept as
+    they are, whatever their names.
     """
-    rows = written(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
-    marked = written(fingerprints(rows.select("doc_id", "_row", "text"), shingle), "fingerprints")
+    # The caller's columns travel in one struct, so their names can't clash.
+    whole = F.struct(*[docs[f"`{name}`"] for name in docs.columns]).alias("whole")
+    rows = written(docs.select(whole, F.monotonically_increasing_id().alias("row")), "numbered-documents")
+    texts = rows.select(F.col("whole.doc_id").alias("doc_id"), "row", F.col("whole.text").alias("text"))
+    marked = written(fingerprints(texts, shingle), "fingerprints")
     rooted = _rooted(marked.select("fp").distinct(), max_bits)
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")).alias("first")
-    kept = marked.join(rooted, "fp").groupBy("root").agg(first).select("first._row")
-    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")).alias("first")
+    kept = marked.join(rooted, "fp").groupBy("root").agg(first).select("first.row")
+    return rows.join(kept, "row", "left_semi").select("whole.*")

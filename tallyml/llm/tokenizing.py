@@ -83,8 +83,13 @@ def _byte_level(path: str) -> tiktoken.Encoding:
 
 def count_tokens(texts: list[str], path: str) -> list[int]:
     """Number of tokens of each text under the byte-level tokenizer file ``path``."""
-    encoding = _byte_level(path)
-    return [len(encoding.encode(text, allowed_special="all")) for text in texts]
+    def count(text: str) -> int:
+        try:
+            return len(_byte_level(path).encode(text, allowed_special="all"))
+        except ValueError:  # its pattern gives up on very long white space; the library doesn't, but is slower
+            return len(_library(path).encode(text, add_special_tokens=False).ids)
+
+    return [count(text) for text in texts]
 
 
 class WordTokenizer:
