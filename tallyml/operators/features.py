@@ -40,6 +40,23 @@ def category_vocabulary(train: DataFrame, fields: list[str]) -> DataFrame:
     return counts.withColumn("code", (F.row_number().over(w) - 1).cast("double"))
 
 
+def with_codes(df: DataFrame, vocabulary: DataFrame, fields: list[str], unknown: bool = True) -> DataFrame:
+    """``df`` with each of ``fields`` replaced by its code in ``vocabulary`` (``field, value, code``).
+
+    The vocabulary stays a table and is joined, so a field may have any
+    number of values; Spark broadcasts it while it is small. NULL and values
+    that it lacks get the field's number of values, or NULL without ``unknown``.
+    """
+    sizes = {r["field"]: r["n"] for r in vocabulary.groupBy("field").agg(F.count(F.lit(1)).alias("n")).collect()}
+    coded = df
+    for name in fields:
+        codes = vocabulary.where(F.col("field") == name).select(F.col("value").alias("_value"), F.col("code").alias("_code"))
+        found = F.coalesce("_code", F.lit(float(sizes.get(name, 0)))) if unknown else F.col("_code")
+        joined = coded.join(codes, F.col(name) == F.col("_value"), "left")
+        coded = joined.select(*[found.alias(name) if c == name else F.col(c) for c in df.columns])
+    return coded
+
+
 def fitted_vocabulary(train: DataFrame, fields: list[str], max_values: int = MAX_VALUES_PER_FIELD
                       ) -> dict[str, list[str]]:
     """Per field, its non-null training values in code order.

@@ -8,25 +8,22 @@ Everything derives from two small aggregates:
   negative rows score at or above it, for ROC curves, exact AUC (ties count
   one half) and F-measure by threshold.
 
-The ladder is a running sum over scores in descending order. A group whose
-number of distinct scores exceeds ``rows_per_bucket`` is cut into score
-ranges at approximate quantiles of its scores; each range is summed in its
-own task and shifted by the totals of the ranges above it, so no group -
-however skewed - is ever sorted in a single task.
+The ladder is a running sum over scores in descending order. Each group is cut
+into score ranges at approximate quantiles of its distinct scores. Every range
+is summed in its own task and shifted by the totals of the ranges above it, so
+no group, however large, is sorted in a single task. Cut points, totals and
+shifts are tables that are joined to the scores.
 """
 
 from __future__ import annotations
 
-import math
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Distinct scores a single task sums in order before a group is cut into ranges.
-ROWS_PER_BUCKET = 1 << 20
-# Quantile cut points computed per group; a group is cut into at most this many ranges.
-MAX_BUCKETS = 1024
+# Score ranges of each group.
+RANGES = 128
 
 
 def _safe_div(num: Column, den: Column) -> Column:
@@ -34,11 +31,6 @@ def _safe_div(num: Column, den: Column) -> Column:
     return F.coalesce(F.try_divide(num, den), F.lit(0.0))
 
 
-def _key_match(cols: list[str], values: tuple) -> Column:
-    return reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.lit(v)) for c, v in zip(cols, values)],
-                  F.lit(True))
-
-
 # ---------------------------------------------------------------- confusion-based
 
 def confusion_counts(scored: DataFrame, by: list[str], label: str = "label",
@@ -115,7 +107,7 @@ def paired_comparison(scored: DataFrame, name: str = "model", record: str = "rec
 
 def score_ladder(scored: DataFrame, by: list[str], score: str = "score", label: str = "label",
                  positive: float = 1.0, negative: float = 0.0,
-                 rows_per_bucket: int = ROWS_PER_BUCKET, weight: str | None = None) -> DataFrame:
+                 ranges: int = RANGES, weight: str | None = None) -> DataFrame:
     """Per group and distinct score (descending): counts at or above it.
 
     Returns ``by..., score, pos, neg, pos_ge, neg_ge, point, P, Q, D`` where
@@ -127,7 +119,7 @@ def score_ladder(scored: DataFrame, by: list[str], score: str = "score", label:
     """
     if not by:
         whole = score_ladder(scored.withColumn("_all", F.lit(0)), ["_all"], score, label, positive,
-                             negative, rows_per_bucket, weight)
+                             negative, ranges, weight)
         return whole.drop("_all")
     lab = F.col(label)
     w = F.col(weight).cast("long") if weight else F.lit(1).cast("long")
@@ -135,51 +127,21 @@ def score_ladder(scored: DataFrame, by: list[str], score: str = "score", label:
            .groupBy(*by, F.col(score).alias("score"))
            .agg(F.sum(F.when(lab == positive, w).otherwise(0)).alias("pos"),
                 F.sum(F.when(lab == negative, w).otherwise(0)).alias("neg")))
-    totals = agg.groupBy(*by).agg(F.count(F.lit(1)).alias("D"), F.sum("pos").alias("P"),
-                                  F.sum("neg").alias("Q"))
-    shape = totals.agg(F.count(F.lit(1)).alias("groups"), F.max("D").alias("largest")).first()
-    collected = []
-    if (shape["largest"] or 0) > rows_per_bucket:
-        fractions = [i / MAX_BUCKETS for i in range(1, MAX_BUCKETS)]
-        big = totals.where(F.col("D") > rows_per_bucket).select(*by, "D")
-        collected = (join_on(agg, big, by).groupBy(*by)
-                     .agg(F.first("D").alias("D"), F.percentile_approx("score", fractions, 10_000).alias("_cuts"))
-                     .collect())
-
-    # Score ranges for the groups too large for one task.
-    bucket = F.lit(0)
-    for r in collected:
-        cuts = r["_cuts"]
-        if not cuts:
-            continue
-        n_buckets = min(MAX_BUCKETS, math.ceil(r["D"] / rows_per_bucket))
-        picked = sorted({cuts[round(j * (len(cuts) - 1) / n_buckets)] for j in range(1, n_buckets)})
-        in_group = _key_match(by, tuple(r[c] for c in by))
-        bucket = F.when(in_group, F.size(F.filter(F.array(*[F.lit(float(c)) for c in picked]),
-                                                  lambda c: c < F.col("score")))).otherwise(bucket)
-    agg = agg.withColumn("_b", bucket)
-
-    down = Window.partitionBy(*by, "_b").orderBy(F.desc("score")).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    ladder = agg.select("*", F.sum("pos").over(down).alias("_pc"), F.sum("neg").over(down).alias("_nc"),
-                        F.row_number().over(down).alias("_rc"))
-    if collected:
-        per_bucket = agg.groupBy(*by, "_b").agg(F.sum("pos").alias("_bp"), F.sum("neg").alias("_bn"),
-                                                F.count(F.lit(1)).alias("_br"))
-        above = Window.partitionBy(*by).orderBy(F.desc("_b")).rowsBetween(Window.unboundedPreceding, -1)
-        offsets = per_bucket.select(*by, "_b",
-                                    F.coalesce(F.sum("_bp").over(above), F.lit(0)).alias("_op"),
-                                    F.coalesce(F.sum("_bn").over(above), F.lit(0)).alias("_on"),
-                                    F.coalesce(F.sum("_br").over(above), F.lit(0)).alias("_or"))
-        ladder = join_on(ladder, offsets, by + ["_b"])
-        ladder = ladder.select(*agg.columns, *[
-            (F.col("_pc") + F.col("_op")).alias("pos_ge"), (F.col("_nc") + F.col("_on")).alias("neg_ge"),
-            (F.col("_rc") + F.col("_or")).cast("int").alias("point")])
-    else:
-        ladder = ladder.select(*agg.columns, F.col("_pc").alias("pos_ge"), F.col("_nc").alias("neg_ge"),
-                               F.col("_rc").cast("int").alias("point"))
-    ladder = ladder.drop("_b")
-    return join_on(ladder, totals, by)
+    # A score is in the range of the cuts below it; the cuts are sorted.
+    cuts = agg.groupBy(*by).agg(F.percentile_approx(F.col("score").cast("double"), [i / ranges for i in range(1, ranges)] or [0.5], 10_000).alias("_cuts"))
+    below = F.size(F.filter("_cuts", lambda c: c < F.col("score"))) if ranges > 1 else F.lit(0)
+    agg = join_on(agg, cuts, by).withColumn("_b", below).drop("_cuts")
+
+    sums = agg.groupBy(*by, "_b").agg(F.sum("pos").alias("_p"), F.sum("neg").alias("_n"), F.count(F.lit(1)).alias("_d"))
+    group = Window.partitionBy(*by)
+    above = group.orderBy(F.desc("_b")).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sums.select(*by, "_b", *[F.coalesce(F.sum(c).over(above), F.lit(0)).alias(c + "_above") for c in ("_p", "_n", "_d")],
+                          F.sum("_d").over(group).alias("D"), F.sum("_p").over(group).alias("P"), F.sum("_n").over(group).alias("Q"))
+    down = Window.partitionBy(*by, "_b").orderBy(F.desc("score")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    summed = agg.select("*", F.sum("pos").over(down).alias("_pc"), F.sum("neg").over(down).alias("_nc"), F.row_number().over(down).alias("_rc"))
+    return join_on(summed, offsets, [*by, "_b"]).select(
+        *by, "score", "pos", "neg", (F.col("_pc") + F.col("_p_above")).alias("pos_ge"), (F.col("_nc") + F.col("_n_above")).alias("neg_ge"),
+        (F.col("_rc") + F.col("_d_above")).cast("int").alias("point"), "D", "P", "Q")
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyml.operators.features import unpivot_strings, category_vocabulary, vector_long_form
+from tallyml.operators.features import category_vocabulary, unpivot_strings, vector_long_form, with_codes
 from tallyml.operators.preparation import RecordPreparation
 from tallyml.operators.records import clean_records, parse_records, with_line_status
 from tallyml.functions.records import is_record_line, strip_trailing
@@ -276,11 +276,17 @@ CENSUS_CATEGORY_VOCABULARY_SQL = "WITH " + _CLEAN_CTE + \
     "SELECT field, value, CAST(count AS BIGINT) AS count, CAST(code AS DOUBLE) AS code FROM codes_"
 
 
+def _written_vocabulary(spark: SparkSession, data_dir: str, fields: list[str]) -> DataFrame:
+    """The train-fitted codes of ``fields`` as a table of its own."""
+    path = run_folder(spark, "census_vocabulary") + "/codes"
+    write_table(category_vocabulary(_clean(spark, data_dir, ("train",)), fields), path)
+    return spark.read.parquet(path)
+
+
 def census_category_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eight categorical fields of every record line replaced by their codes."""
-    prep = census_preparation_fit(spark, data_dir)
-    coded = prep.categories.transform(prep.clean(_lines(spark, data_dir)))
-    return coded.select(*KEYS, *CENSUS_CATEGORICAL)
+    vocabulary = _written_vocabulary(spark, data_dir, CENSUS_CATEGORICAL)
+    return with_codes(_clean(spark, data_dir).select(*KEYS, *CENSUS_CATEGORICAL), vocabulary, CENSUS_CATEGORICAL)
 
 
 CENSUS_CATEGORY_INDEX_SQL = "WITH " + _CLEAN_CTE + \
@@ -289,9 +295,9 @@ CENSUS_CATEGORY_INDEX_SQL = "WITH " + _CLEAN_CTE + \
 
 def census_label_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """``split, line_id, income, label`` with train-fitted label codes (NULL if unknown)."""
-    prep = census_preparation_fit(spark, data_dir)
-    clean = prep.clean(_lines(spark, data_dir))
-    return clean.select(*KEYS, CENSUS_LABEL, prep.classes.code(CENSUS_LABEL).alias("label"))
+    clean = _clean(spark, data_dir).select(*KEYS, CENSUS_LABEL, F.col(CENSUS_LABEL).alias("label"))
+    codes = _written_vocabulary(spark, data_dir, [CENSUS_LABEL]).withColumn("field", F.lit("label"))
+    return with_codes(clean, codes, ["label"], unknown=False)
 
 
 CENSUS_LABEL_INDEX_SQL = "WITH " + _CLEAN_CTE + "SELECT split, line_id, income, label FROM coded_"

@@ -129,22 +129,23 @@ def model_metrics(scored: DataFrame, by: list[str]) -> DataFrame:
     rows = confusion.groupBy(*by).agg(F.sum("count").alias("rows"))
     cm = M.class_weighted_metrics(confusion, by)
     auc = M.roc_auc(scored, by)
-    hard = M.roc_auc(scored, by, score="prediction", name="hard_auc")
+    hard = M.roc_auc(confusion, by, score="prediction", name="hard_auc", weight="count")
     out = M.join_on(M.join_on(M.join_on(rows, auc, by), hard, by), cm, by)
     return out.select(*by, "rows", "auc", "hard_auc", "accuracy", "weighted_f1", "weighted_precision",
                       "weighted_tpr", "weighted_fpr")
 
 
-def model_metrics_report(spark: SparkSession, data_dir: str, report_path: str | None = None) -> DataFrame:
+def model_metrics_report(spark: SparkSession, data_dir: str, report_path: str | None = None,
+                         report_table: str | None = None) -> DataFrame:
     """The per-model report, written as a typed table and read back.
 
     The report becomes the newest version of the table at ``report_path``
-    (by default a new folder under the checkpoint folder), replacing any
-    earlier report for readers.
+    (by default a new folder under the checkpoint folder). A catalog table
+    ``report_table`` then has this report alone, for any reader.
     """
     report = model_metrics(_scores(spark, data_dir), BY_MODEL)
     path = report_path or run_folder(spark, "model_metrics_report") + "/report"
-    write_version(report, path)
+    write_version(report, path, report_table)
     return read_latest(spark, path)
 
 

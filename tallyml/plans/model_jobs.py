@@ -182,21 +182,25 @@ def _both_models(spark: SparkSession, data_dir: str) -> DataFrame:
     for family in ("forest", "gbt"):
         model = tuned(spark, data_dir, family).best_model
         frames.append(ML.score(model, test, ["line_id"]).withColumn("model", F.lit(family)))
-    return frames[0].unionByName(frames[1])
+    # Each model scores each record once; the figures start from these rows.
+    path = run_folder(spark, "scored_records") + "/scores"
+    write_table(frames[0].unionByName(frames[1]), path)
+    return spark.read.parquet(path)
 
 
-def model_comparison_job(spark: SparkSession, data_dir: str, report_path: str | None = None) -> DataFrame:
+def model_comparison_job(spark: SparkSession, data_dir: str, report_path: str | None = None,
+                         report_table: str | None = None) -> DataFrame:
     """Tune both families, score the same test rows and write the comparison report.
 
     ``model, auc, accuracy, weighted_f1, weighted_precision, weighted_tpr,
     weighted_fpr``; the report becomes the newest version of the table at
-    ``report_path``, replacing any earlier report for readers.
+    ``report_path``, and the content of the catalog table ``report_table``.
     """
     scored = _both_models(spark, data_dir)
     report = model_metrics(scored, ["model"]).select(
         "model", "auc", "accuracy", "weighted_f1", "weighted_precision", "weighted_tpr", "weighted_fpr")
     path = report_path or run_folder(spark, "model_comparison") + "/report"
-    write_version(report, path)
+    write_version(report, path, report_table)
     return read_latest(spark, path)
 
 

@@ -60,15 +60,25 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet",
     writer.save(path)
 
 
-def write_version(df: DataFrame, table: str) -> str:
+def write_version(df: DataFrame, table: str, name: str | None = None) -> str:
     """Add ``df`` as the newest version of ``table`` and return the version.
 
-    Each version goes to its own ``version=<time>-<id>`` folder, so a new
-    report replaces the previous one for readers of :func:`read_latest`
-    while nothing already written is deleted.
+    Each version goes to its own ``version=<time>-<id>`` folder, and nothing
+    already written is deleted. :func:`read_latest` reads the newest. With
+    ``name``, the catalog table of that name is switched to the new version
+    after it is complete, so any reader of it sees exactly one report.
     """
-    version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-    df.write.parquet(f"{table.rstrip('/')}/version={version}")
+    spark, version = df.sparkSession, f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    path = f"{table.rstrip('/')}/version={version}"
+    df.write.parquet(path)
+    if name:
+        if spark.catalog.tableExists(name):
+            if spark.table(name).schema.simpleString() != spark.read.parquet(path).schema.simpleString():
+                raise ValueError(f"{name} has other columns than the new report")
+            spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+            spark.catalog.refreshTable(name)
+        else:
+            spark.catalog.createTable(name, path, "parquet")
     return version
 
 

@@ -54,8 +54,8 @@ def test_auc_null_without_a_class(spark):
 
 def test_bucketed_ladder_equals_single_task(spark, sf001):
     scores = spark.read.parquet(f"{sf001}/model_scores.parquet")
-    one = sorted(tuple(r) for r in M.score_ladder(scores, ["model"]).collect())
-    many = sorted(tuple(r) for r in M.score_ladder(scores, ["model"], rows_per_bucket=37).collect())
+    one = sorted(tuple(r) for r in M.score_ladder(scores, ["model"], ranges=1).collect())
+    many = sorted(tuple(r) for r in M.score_ladder(scores, ["model"], ranges=37).collect())
     assert one == many
 
 

@@ -49,10 +49,10 @@ def brute_auc(rows):
 @SLOW
 @given(st.lists(st.tuples(st.sampled_from([0.0, 1.0]), st.integers(0, 12).map(lambda x: x / 12)),
                 min_size=1, max_size=60),
-       st.sampled_from([1 << 20, 3]))
-def test_auc_matches_pairwise_count(spark, rows, rows_per_bucket):
+       st.sampled_from([1, 3, 128]))
+def test_auc_matches_pairwise_count(spark, rows, ranges):
     df = spark.createDataFrame([("m", l, s) for l, s in rows], "model string, label double, score double")
-    ladder = M.score_ladder(df, ["model"], rows_per_bucket=rows_per_bucket)
+    ladder = M.score_ladder(df, ["model"], ranges=ranges)
     got = M.auc_from_ladder(ladder, ["model"]).first().auc
     want = brute_auc(rows)
     assert (got is None and want is None) or abs(got - want) < 1e-12

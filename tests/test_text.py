@@ -116,10 +116,10 @@ def test_counts_ignore_partitioning(spark, sf001):
 
 @pytest.mark.parametrize("max_broadcast", [1_000_000, 0])
 def test_large_stop_list_paths_equal_inline(spark, sf001, max_broadcast):
-    posts = spark.read.parquet(f"{sf001}/posts.parquet").select("post_id", "text")
+    posts = spark.read.parquet(f"{sf001}/posts.parquet").select("text")
     table = spark.read.parquet(f"{sf001}/stop_words.parquet")
-    inline = T.StopWords(table, row_keys=["post_id"])
-    joined = T.StopWords(table, max_inline=0, max_broadcast=max_broadcast, row_keys=["post_id"])
+    inline = T.StopWords(table)
+    joined = T.StopWords(table, max_inline=0, max_broadcast=max_broadcast)
     assert inline.inline and joined.inline is None and joined.broadcast == (max_broadcast > 0)
     a = sorted(T.ngram_counts(posts, n=2, stop_words=inline).collect())
     b = sorted(T.ngram_counts(posts, n=2, stop_words=joined).collect())
