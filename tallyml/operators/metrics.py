@@ -19,6 +19,8 @@ from __future__ import annotations
 
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -301,3 +303,61 @@ def apply_threshold(scored: DataFrame, thresholds: DataFrame, by: list[str], sco
     return joined.select(*[c for c in scored.columns if c != "prediction"],
                          F.col("_threshold").alias("threshold"),
                          (F.col(score) >= F.col("_threshold")).cast("double").alias("prediction"))
+
+
+def largest_share_gap(ladder: DataFrame, by: list[str], name: str = "distance") -> DataFrame:
+    """How far the two classes' score distributions are apart (Kolmogorov-Smirnov); NULL if one is empty.
+
+    It is the largest difference, over all scores, between the shares of the classes at or above it.
+    """
+    gap = F.abs(F.try_divide("pos_ge", "P") - F.try_divide("neg_ge", "Q"))
+    return ladder.groupBy(*by).agg(F.first("P").alias("positives"), F.first("Q").alias("negatives"), F.max(gap).alias(name))
+
+
+# ---------------------------------------------------------------- calibration
+
+# Distinct scores that are pooled in one task at first.
+POOLED_AT_ONCE = 1 << 16
+
+
+def _pools(sums: list, rows: list) -> list[int]:
+    """Where each pool of adjacent entries starts, after all neighbours whose means would fall are merged."""
+    starts, total, count = [], [], []
+    for i, (s, n) in enumerate(zip(sums, rows)):
+        starts.append(i)
+        total.append(s)
+        count.append(n)
+        while len(total) > 1 and total[-2] * count[-1] >= total[-1] * count[-2]:
+            starts.pop()
+            s, n = total.pop(), count.pop()
+            total[-1] += s
+            count[-1] += n
+    return starts
+
+
+def calibrated_scores(scored: DataFrame, by: list[str], score: str = "score", label: str = "label") -> DataFrame:
+    """The share of positives at each distinct score, and the best fit to it that never falls as scores rise.
+
+    Returns ``by..., score, rows, positive_share, calibrated``. The fit
+    (isotonic regression by least squares) merges neighbouring scores into
+    pools. Pools of a part of the scores stay together in the whole fit. So
+    ranges of scores are pooled in tasks of their own, and only those pools
+    are merged per group.
+    """
+    ladder = score_ladder(scored, by, score, label)
+    placed = ladder.select(*by, "score", "pos", (F.col("pos") + F.col("neg")).alias("rows"), F.floor(F.col("point") / POOLED_AT_ONCE).alias("_range"))
+    kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in placed.select(*by).schema)
+
+    def pooled(table: pa.Table, order: str, result: str) -> pa.Table:
+        table = table.sort_by(order)
+        starts = _pools(table.column("pos").to_pylist(), table.column("rows").to_pylist())
+        lowest = np.repeat(table.column(order).to_numpy()[starts], np.diff([*starts, table.num_rows]))
+        return table.append_column(result, pa.array(lowest, pa.float64()))
+
+    first = placed.groupBy(*by, "_range").applyInArrow(
+        lambda t: pooled(t, "score", "_pool"), f"{kinds}, score double, pos long, rows long, _range long, _pool double")
+    pools = first.groupBy(*by, "_pool").agg(F.sum("pos").alias("pos"), F.sum("rows").alias("rows"))
+    merged = pools.groupBy(*by).applyInArrow(lambda t: pooled(t, "_pool", "_final"), f"{kinds}, _pool double, pos long, rows long, _final double")
+    together = Window.partitionBy(*by, "_final")
+    values = merged.select(*by, "_pool", (F.sum("pos").over(together) / F.sum("rows").over(together)).alias("calibrated"))
+    return join_on(first, values, [*by, "_pool"]).select(*by, "score", "rows", (F.col("pos") / F.col("rows")).alias("positive_share"), "calibrated")

@@ -246,6 +246,32 @@ def rising(counts: DataFrame, k: int) -> DataFrame:
     return ranked.select("month", "rank", "word", "count", share.alias("rise"))
 
 
+def associated_pairs(pairs: DataFrame, least: float = 10.83) -> DataFrame:
+    """Word pairs that stand together more often than chance explains.
+
+    ``pairs`` has ``first, second, count``. ``expected`` is the count that the
+    words' own frequencies would give, and ``log_likelihood`` says how far the
+    count is from it (above 10.83, chance explains fewer than one in a
+    thousand). Returns ``first, second, count, expected, log_likelihood``.
+    The totals per word are joined back, and Spark splits very frequent words.
+    """
+    total = pairs.agg(F.sum("count")).first()[0] or 0
+    n = F.lit(float(total))
+    firsts = pairs.groupBy("first").agg(F.sum("count").alias("_f"))
+    seconds = pairs.groupBy("second").agg(F.sum("count").alias("_s"))
+    joined = pairs.join(firsts, "first").join(seconds, "second")
+    c, f, s = F.col("count"), F.col("_f"), F.col("_s")
+
+    def cell(observed: Column, row: Column, column: Column) -> Column:
+        o = observed.cast("double")
+        return F.when(observed > 0, o * F.log(o * n / (row.cast("double") * column.cast("double")))).otherwise(0.0)
+
+    likelihood = 2 * (cell(c, f, s) + cell(f - c, f, total - s) + cell(s - c, total - f, s) + cell(total - f - s + c, total - f, total - s))
+    more = c.cast("decimal(19,0)") * F.lit(total).cast("decimal(19,0)") > f.cast("decimal(19,0)") * s.cast("decimal(19,0)")
+    return joined.where(more).select("first", "second", "count", (f.cast("double") * s / n).alias("expected"), likelihood.alias("log_likelihood")).where(
+        F.col("log_likelihood") > least)
+
+
 # ---------------------------------------------------------------- profiles
 
 def per_row_stats(df: DataFrame, text: str = "text", keys: list[str] | None = None) -> DataFrame:

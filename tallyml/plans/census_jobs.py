@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyml.operators.features import category_vocabulary, unpivot_strings, vector_long_form, with_codes
+from tallyml.operators.metrics import largest_share_gap, score_ladder
 from tallyml.operators.preparation import RecordPreparation
 from tallyml.operators.records import clean_records, parse_records, with_line_status
 from tallyml.functions.records import is_record_line, strip_trailing
@@ -344,3 +345,41 @@ def census_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 CENSUS_FEATURE_VECTORS_SQL = "WITH " + _CLEAN_CTE + " UNION ALL ".join(
     f"SELECT split, line_id, {i} AS slot, '{f}' AS feature, CAST({f} AS DOUBLE) AS value FROM prepared_"
     for i, f in enumerate(CENSUS_NUMERIC + CENSUS_CATEGORICAL))
+
+
+# ---------------------------------------------------------------- drift
+
+def census_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each field's values moved from the training to the test records: ``field, train_records, test_records, distance``.
+
+    For numbers it is the largest difference between the two cumulative
+    shares, and missing ones are left out. For categories it is half the sum
+    of the differences of their shares, NULL being a category.
+    """
+    clean = _clean(spark, data_dir)
+    is_train = (F.col("split") == "train").cast("double").alias("is_train")
+    numbers = clean.select(is_train, F.explode(F.array(*[F.struct(F.lit(f).alias("field"), F.col(f).alias("x")) for f in CENSUS_NUMERIC])).alias("v"))
+    numeric = largest_share_gap(score_ladder(numbers.select("is_train", "v.*"), ["field"], "x", "is_train"), ["field"])
+
+    pairs = unpivot_strings(clean.withColumn("is_train", is_train), CENSUS_CATEGORICAL, ["is_train"])
+    counts = pairs.groupBy("field", "value").agg(F.sum("is_train").cast("long").alias("train"), F.sum(1 - F.col("is_train")).cast("long").alias("test"))
+    field = Window.partitionBy("field")
+    shares = counts.select("field", "train", "test", F.sum("train").over(field).alias("all_train"), F.sum("test").over(field).alias("all_test"))
+    gap = F.abs(F.try_divide("train", "all_train") - F.try_divide("test", "all_test"))
+    categorical = shares.groupBy("field").agg(F.first("all_train"), F.first("all_test"), (F.sum(gap) / 2).alias("distance"))
+
+    fields = spark.createDataFrame([(f,) for f in CENSUS_NUMERIC + CENSUS_CATEGORICAL], "field string")
+    found = numeric.unionAll(categorical).toDF("field", "train_records", "test_records", "distance")
+    return fields.join(found, "field", "left").na.fill(0, ["train_records", "test_records"])
+
+
+CENSUS_DRIFT_SQL = "WITH " + _CLEAN_CTE + ", v_ AS (" + " UNION ALL ".join(
+    [f"SELECT '{f}' AS field, split, {f} AS x, NULL AS s FROM clean_ WHERE {f} IS NOT NULL" for f in CENSUS_NUMERIC]
+    + [f"SELECT '{f}' AS field, split, NULL AS x, {f} AS s FROM clean_" for f in CENSUS_CATEGORICAL]) + r"""),
+n_ AS (SELECT field, count(*) FILTER (WHERE split = 'train') AS a, count(*) FILTER (WHERE split = 'test') AS b FROM v_ GROUP BY 1),
+g_ AS (SELECT field, x, s, count(*) FILTER (WHERE split = 'train') AS a, count(*) FILTER (WHERE split = 'test') AS b FROM v_ GROUP BY ALL),
+c_ AS (SELECT g_.field, x, abs(g_.a / n_.a - g_.b / n_.b) AS gap, abs(sum(g_.a) OVER w / n_.a - sum(g_.b) OVER w / n_.b) AS below
+       FROM g_ JOIN n_ USING (field) WINDOW w AS (PARTITION BY g_.field ORDER BY x))
+SELECT field, CAST(max(n_.a) AS BIGINT) AS train_records, CAST(max(n_.b) AS BIGINT) AS test_records,
+       CASE WHEN max(x) IS NULL THEN sum(gap) / 2 ELSE max(below) END AS distance
+FROM c_ JOIN n_ USING (field) GROUP BY field"""

@@ -308,3 +308,19 @@ c AS (SELECT a.model AS model_a, b.model AS model_b, count(*) AS records,
              count(*) FILTER (WHERE b.r AND NOT a.r) AS only_b_right, count(*) FILTER (WHERE NOT a.r AND NOT b.r) AS both_wrong
       FROM s a JOIN s b ON a.record_id = b.record_id AND a.model < b.model GROUP BY 1, 2)
 SELECT *, (only_a_right - only_b_right) ** 2 / nullif(only_a_right + only_b_right, 0) AS chi_square FROM c"""
+
+
+def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model's scores mapped to observed shares of high incomes that never fall as scores rise."""
+    return M.calibrated_scores(_scores(spark, data_dir), BY_MODEL)
+
+
+# The value at s is the largest over a <= s of the smallest over b >= s of the mean label from a to b.
+SCORE_CALIBRATION_SQL = """
+WITH d AS (SELECT model, score, CAST(count(*) AS BIGINT) AS rows, sum(label) AS pos FROM model_scores GROUP BY 1, 2),
+c AS (SELECT *, sum(rows) OVER w AS n, sum(pos) OVER w AS p FROM d WINDOW w AS (PARTITION BY model ORDER BY score)),
+m AS (SELECT a.model, a.score AS a, b.score AS b, (b.p - a.p + a.pos) / (b.n - a.n + a.rows) AS mean
+      FROM c a JOIN c b ON a.model = b.model AND a.score <= b.score),
+s AS (SELECT model, b AS score, min(mean) OVER (PARTITION BY model, a ORDER BY b DESC) AS least FROM m)
+SELECT model, score, rows, pos / rows AS positive_share, calibrated
+FROM d JOIN (SELECT model, score, max(least) AS calibrated FROM s GROUP BY 1, 2) USING (model, score)"""

@@ -253,3 +253,25 @@ def training_threshold_job(spark: SparkSession, data_dir: str, apply: bool = Fal
     auc = M.auc_from_ladder(ladder, ["_g"])
     return auc.join(best, "_g").select("auc", F.col("f_measure").alias("max_f_measure"),
                                        F.col("threshold").alias("best_threshold"))
+
+
+def forest_learning_curve(spark: SparkSession, data_dir: str, shares: tuple[float, ...] = (0.125, 0.25, 0.5, 1.0)) -> DataFrame:
+    """ROC areas of forests trained on growing shares of the training rows: ``share, train_rows, train_auc, test_auc``.
+
+    A row is drawn by a hash of its id, so draws don't depend on values or
+    file order, and each share contains the smaller ones. All scores are
+    written once and judged together.
+    """
+    train, test = _split(spark, data_dir, "train"), _split(spark, data_dir, "test")
+    drawn = F.pmod(F.xxhash64("line_id", F.lit("learning curve")), F.lit(1 << 30)) / (1 << 30)
+    path = run_folder(spark, "learning_curve") + "/scores"
+    for share in shares:
+        own = train.where(drawn < share)
+        model = ML.training_pipeline(FEATURES, ML.forest()).fit(own)
+        scored = ML.score(model, own.withColumn("split", F.lit("train")).unionByName(test.withColumn("split", F.lit("test"))), ["split"])
+        write_table(scored, f"{path}/share={share}")
+    scored = spark.read.parquet(path).withColumn("share", F.col("share").cast("double"))
+    areas = M.roc_auc(scored, ["share", "split"])
+    rows = scored.where("split = 'train'").groupBy("share").agg(F.count("*").alias("train_rows"))
+    wide = areas.groupBy("share").agg(*[F.max(F.when(F.col("split") == s, F.col("auc"))).alias(f"{s}_auc") for s in ("train", "test")])
+    return rows.join(wide, "share").select("share", "train_rows", "train_auc", "test_auc")

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from tallyml.functions.time import utc_month
 from tallyml.operators import text as T
 from tallyml.sources.lines import text_lines as cut_lines
-from tallyml.sources.tables import read_table
+from tallyml.session import run_folder
+from tallyml.sources.tables import read_table, write_table
 
 
 def _posts(spark: SparkSession, data_dir: str, *cols: str) -> DataFrame:
@@ -389,3 +390,57 @@ r AS (SELECT c.month, c.word, c.n, c.n * b.total - coalesce(p.n, 0) * t.total AS
       LEFT JOIN c p ON p.word = c.word AND p.month = b.month)
 SELECT month, CAST(row_number() OVER w AS INTEGER) AS rank, word, CAST(n AS BIGINT) AS count, CAST(more AS DOUBLE) / of AS rise
 FROM r WHERE more > 0 WINDOW w AS (PARTITION BY month ORDER BY more DESC, word) QUALIFY rank <= 20"""
+
+
+def significant_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bigrams that occur more often than chance explains: ``bigram, count, expected, log_likelihood``."""
+    path = run_folder(spark, "significant_phrases") + "/bigrams"
+    write_table(bigram_counts(spark, data_dir), path)
+    words = F.split("bigram", " ")
+    pairs = spark.read.parquet(path).select(words[0].alias("first"), words[1].alias("second"), "count")
+    return T.associated_pairs(pairs).select(F.concat_ws(" ", "first", "second").alias("bigram"), "count", "expected", "log_likelihood")
+
+
+SIGNIFICANT_PHRASES_SQL = "WITH " + _LINES_CTE + r""",
+p AS (SELECT a.word AS x, b.word AS y, CAST(count(*) AS BIGINT) AS c FROM tokens_ a
+      JOIN tokens_ b ON a.rid = b.rid AND a.line_no = b.line_no AND b.pos = a.pos + 1 GROUP BY 1, 2),
+t AS (SELECT *, CAST(sum(c) OVER (PARTITION BY x) AS DOUBLE) AS f, CAST(sum(c) OVER (PARTITION BY y) AS DOUBLE) AS s,
+             CAST(sum(c) OVER () AS DOUBLE) AS n FROM p),
+l AS (SELECT x || ' ' || y AS bigram, c AS count, f * s / n AS expected, 2 * (c * ln(c * n / (f * s))
+        + CASE WHEN f > c THEN (f - c) * ln((f - c) * n / (f * (n - s))) ELSE 0 END
+        + CASE WHEN s > c THEN (s - c) * ln((s - c) * n / ((n - f) * s)) ELSE 0 END
+        + CASE WHEN n - f - s + c > 0 THEN (n - f - s + c) * ln((n - f - s + c) * n / ((n - f) * (n - s))) ELSE 0 END) AS log_likelihood
+      FROM t WHERE c * n > f * s)
+SELECT * FROM l WHERE log_likelihood > 10.83"""
+
+# One or more marks of a repost at the start of a text.
+REPOST = r"^( *RT @[^\s:]+: )+"
+
+
+def reposted_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Texts that several posts carry: ``body, posts, accounts, reposts, first_post_id, first_account_id``.
+
+    A body is the text's words without repost marks. Copies of a post count
+    once, and texts without words are left out.
+    """
+    posts = _posts(spark, data_dir, "post_id", "account_id", "created_at", "text").where("text is not null")
+    words = T.text_words(F.regexp_replace("text", REPOST, ""))
+    bodies = posts.select("post_id", "account_id", "created_at", F.col("text").rlike(REPOST).cast("long").alias("reposted"),
+                          F.array_join(words, " ").alias("body")).where("body <> ''").dropDuplicates(["post_id"])
+    first = F.min(F.struct("created_at", "post_id", "account_id")).alias("first")
+    # Counted per account first, so that a text of one busy account is one row.
+    per_account = bodies.groupBy("body", "account_id").agg(F.count("*").alias("posts"), F.sum("reposted").alias("reposts"), first)
+    return per_account.groupBy("body").agg(
+        F.sum("posts").alias("posts"), F.count("*").alias("accounts"), F.sum("reposts").alias("reposts"), F.min("first").alias("first")
+    ).where("posts > 1").select("body", "posts", "accounts", "reposts", F.col("first.post_id").alias("first_post_id"),
+                                F.col("first.account_id").alias("first_account_id"))
+
+
+REPOSTED_TEXTS_SQL = r"""
+WITH p AS (SELECT DISTINCT post_id, account_id, created_at, text, regexp_replace(text, '^( *RT @[^\s\x0B:]+: )+', '') AS rest
+           FROM posts WHERE text IS NOT NULL),
+b AS (SELECT *, array_to_string(list_filter(string_split(regexp_replace(lower(translate(rest, chr(13) || chr(10), '  ')), '[^a-z \t\x0B\f]', '', 'g'), ' '),
+                                            lambda x: x <> ''), ' ') AS body FROM p)
+SELECT body, count(*) AS posts, count(DISTINCT account_id) AS accounts, CAST(sum(CASE WHEN rest <> text THEN 1 ELSE 0 END) AS BIGINT) AS reposts,
+       arg_min(post_id, (created_at, post_id)) AS first_post_id, arg_min(account_id, (created_at, post_id)) AS first_account_id
+FROM b WHERE body <> '' GROUP BY body HAVING count(*) > 1"""
