@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,16 +11,22 @@ from tallyml.llm.shared import components, hinted, let, written
 
 #: Lines of fewer characters are never removed: words and numbers repeat by chance.
 LEAST_CHARS = 6
+SIMILARITY = 0.8
+#: Lines of at least ``LONG`` characters are looked up by fingerprints, those of at most
+#: ``SHORT`` by grams: edits of single characters can touch most words of a short line.
+#: Lines that are similar enough differ little in length, so any two share one of the ways.
+LONG, SHORT = 200, 256
+#: A fingerprint has three numbers of 64 bits. Near lines differ in at most ``MOST_BITS`` of the
+#: 192 bits, and are found if they agree in one of twelve blocks of 16 bits.
+NUMBERS, BLOCK, MOST_BITS = 3, 16, 50
+#: Where words end: at spaces, and after each letter of scripts that are written without them.
+WORD_ENDS = r" |(?<=[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u2E80-\u9FFF])"
 #: Lines with fewer words and fewer characters than these are compared for equality alone.
 NEAR_WORDS, NEAR_CHARS = 5, 20
-SIMILARITY = 0.8
-#: (fewest characters, most characters, characters of a gram). Lines that are
-#: similar enough differ little in length, so any two share one of the ranges.
-GRAMS = ((0, 50, 6), (40, 150, 8), (120, None, 12))
-#: A line is looked up by the smallest gram hash of each of so many bins (a power of two).
+#: (fewest characters, most characters, characters of a gram) of short lines.
+GRAMS = ((0, 50, 6), (40, 150, 8), (120, SHORT, 12))
+#: A short line is looked up by the smallest gram hash of each of so many bins (a power of two).
 BINS = 16
-#: Characters from which grams are cut at once.
-CHUNK = 256
 #: Longer lines are compared in pieces of so many characters.
 PIECE = 2000
 #: Characters by which the next piece is found again in the other line, and how many such marks are tried.
@@ -39,23 +47,60 @@ def _each_line(docs: DataFrame) -> DataFrame:
     return lines.where(F.length("line") >= LEAST_CHARS).withColumn("hash", F.xxhash64("line"))
 
 
-def _keys(distinct: DataFrame) -> DataFrame:
-    """The grams by which each line is looked up: ``key``, ``hash``, ``length`` of the line and place ``at`` in it."""
+def _fingerprints(found: DataFrame) -> DataFrame:
+    """SimHash of each different long line: ``hash``, ``length`` and the numbers ``f0`` to ``f2``.
+
+    A bit is 1 if the words that have it in their hash make up more than half
+    of the line's characters. Two counters share a number, one for a bit of
+    each half. They are summed where the line is, so no counters are moved.
+    """
+    length = F.length("line")
+    some = found.where(length >= LONG).select("hash", length.alias("length"), "line", F.monotonically_increasing_id().alias("id"))
+    words = some.repartition("id").select("id", "hash", "length", F.explode(F.split("line", WORD_ENDS)).alias("word"))
+    words = words.select("id", "hash", "length", F.length("word").cast("long").alias("weight"),
+                         *[F.xxhash64("word", F.lit(i)).alias(f"h{i}") for i in range(NUMBERS)])
+    both = (1 << 32) + 1
+    counts = words.groupBy("id", "hash", "length").agg(F.sum("weight").alias("all"), *[
+        F.sum(F.shiftrightunsigned(f"h{i}", k).bitwiseAND(F.lit(both)) * F.col("weight")).alias(f"c{i}_{k}")
+        for i in range(NUMBERS) for k in range(32)])
+
+    def bits(i: int, k: int) -> Column:
+        # Adding this takes a counter over half of all to its bit 30.
+        over = (F.col(f"c{i}_{k}") * 2 + (F.lit((1 << 30) - 1) - F.col("all")) * both).bitwiseAND(F.lit(both << 30))
+        return F.shiftrightunsigned(over, 30 - k) if k < 31 else F.shiftleft(over, 1)
+
+    numbers = [reduce(Column.bitwiseOR, [bits(i, k) for k in range(32)]).alias(f"f{i}") for i in range(NUMBERS)]
+    return counts.select("hash", "length", *numbers).distinct()
+
+
+def _alike(a: str, b: str) -> Column:
+    """Whether lines can be near by their lengths and fingerprints."""
+    m, n = F.col(f"{a}.length"), F.col(f"{b}.length")
+    apart = sum(F.bit_count(F.col(f"{a}.f{i}").bitwiseXOR(F.col(f"{b}.f{i}"))) for i in range(NUMBERS))
+    return (F.abs(m - n) <= _most_edits(m, n)) & (apart <= MOST_BITS)
+
+
+def _blocks(prints: DataFrame, size: int) -> DataFrame:
+    """``prints`` once for each block of ``size`` bits, with the block and its place as ``key``."""
+    blocks = [F.shiftrightunsigned(f"f{i}", at).bitwiseAND(F.lit((1 << size) - 1)) + F.lit((i * 64 + at) << size)
+              for i in range(NUMBERS) for at in range(0, 64, size)]
+    return prints.select("*", F.explode(F.array(*blocks)).alias("key"))
+
+
+def _keys(found: DataFrame) -> DataFrame:
+    """The grams by which each short line is looked up: ``key``, ``hash``, ``length`` of the line and place ``at`` in it."""
     length = F.length("line")
-    some = distinct.where((length >= NEAR_CHARS) | (F.size(F.split("line", " ")) >= NEAR_WORDS)).select("hash", "line").repartition("hash")
-    sizes = F.array(*[F.when((length >= least) & (length <= most if most else F.lit(True)), size) for least, most, size in GRAMS])
+    some = found.where((length <= SHORT) & ((length >= NEAR_CHARS) | (F.size(F.split("line", " ")) >= NEAR_WORDS))).groupBy("hash").agg(
+        F.min("line").alias("line"))
+    sizes = F.array(*[F.when(length.between(least, most), size) for least, most, size in GRAMS])
     sized = some.select("hash", "line", length.alias("length"), F.explode(F.array_compact(sizes)).alias("size"))
-    chunks = F.transform(F.sequence(F.lit(0), F.floor((F.col("length") - 1) / CHUNK).cast("int")),
-                         lambda i: F.col("line").substr(i * CHUNK + 1, F.col("size") + (CHUNK - 1)))
-    cut = sized.select("hash", "length", "size", F.posexplode(chunks).alias("number", "chunk")).where(F.length("chunk") >= F.col("size"))
-    placed = cut.select("*", F.explode(F.sequence(F.lit(1), F.length("chunk") - F.col("size") + 1)).alias("i"))
-    grams = placed.select("hash", "length", "size", (F.col("number") * CHUNK + F.col("i")).cast("long").alias("at"),
-                          F.xxhash64(F.col("chunk").substr(F.col("i"), F.col("size"))).alias("gram"))
-    # The upper 33 bits are from the gram's hash, the others say where it is.
+    placed = sized.where(F.col("length") >= F.col("size")).select("*", F.explode(F.sequence(F.lit(1), F.col("length") - F.col("size") + 1)).alias("at"))
+    grams = placed.select("hash", "length", "size", F.col("at").cast("long").alias("at"), F.xxhash64(F.col("line").substr(F.col("at"), F.col("size"))).alias("gram"))
+    # The upper 55 bits are from the gram's hash, the others say where it is.
     lowest = grams.groupBy("hash", "length", "size", F.col("gram").bitwiseAND(F.lit(BINS - 1)).alias("bin")).agg(
-        F.min(F.col("gram").bitwiseAND(F.lit(-1 << 31)).bitwiseOR(F.col("at"))).alias("low"))
-    return lowest.select(F.xxhash64("size", "bin", F.shiftright("low", 31)).alias("key"), "hash", "length",
-                         F.col("low").bitwiseAND(F.lit((1 << 31) - 1)).cast("int").alias("at"))
+        F.min(F.col("gram").bitwiseAND(F.lit(-1 << 9)).bitwiseOR(F.col("at"))).alias("low"))
+    return lowest.select(F.xxhash64("size", "bin", F.shiftright("low", 9)).alias("key"), "hash", "length",
+                         F.col("low").bitwiseAND(F.lit((1 << 9) - 1)).cast("int").alias("at"))
 
 
 def _most_edits(a: Column, b: Column) -> Column:
@@ -95,49 +140,64 @@ def _edits_by_piece(a: Column, b: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(0), pieces - 1), F.struct(F.lit(1).alias("at"), F.lit(0).alias("n")), add, lambda s: s["n"])
 
 
-def _near(pairs: DataFrame, distinct: DataFrame) -> DataFrame:
+def _near(pairs: DataFrame, found: DataFrame) -> DataFrame:
     """Those of the ``pairs`` of line hashes whose lines have an edit similarity of at least ``SIMILARITY``."""
-    texts = distinct.select("hash", "line")
-    both = (pairs.distinct().join(texts.toDF("a", "x"), "a").join(texts.toDF("b", "y"), "b"))
+    pairs = written(pairs.distinct(), "line-pairs")
+    wanted = written(pairs.select(F.explode(F.array("a", "b")).alias("hash")).distinct(), "paired-lines")
+    texts = written(found.select("hash", "line").join(hinted(wanted), "hash").groupBy("hash").agg(F.min("line").alias("line")), "line-texts")
+    both = pairs.join(texts.toDF("a", "x"), "a").join(texts.toDF("b", "y"), "b")
     x, y = F.col("x"), F.col("y")
     most = _most_edits(F.length(x), F.length(y))
     near = F.when(F.greatest(F.length(x), F.length(y)) <= PIECE, F.call_function("levenshtein", x, y, most) >= 0).otherwise(
         _edits_by_piece(x, y) <= most)
-    return both.where(near).select("a", "b")
+    return written(both.where(near).select("a", "b"), "near-lines")
+
+
+def _to_first(keyed: DataFrame, may_match) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``keyed`` whose key others have too, and pairs of each with the first row of its key."""
+    same, own = Window.partitionBy("key"), F.struct(*[c for c in keyed.columns if c != "key"])
+    shared = written(keyed.select("*", F.count("*").over(same).alias("n"), F.min(own).over(same).alias("first")).where("n > 1").drop("n"), "shared-keys")
+    pairs = shared.select(own.alias("own"), "first").where("own.hash <> first.hash").where(may_match("first", "own"))
+    return shared.drop("first"), pairs.select(F.col("first.hash").alias("a"), F.col("own.hash").alias("b"))
+
+
+def _apart(keyed: DataFrame, may_match) -> DataFrame:
+    """Pairs of rows that share a key and aren't connected yet."""
+    a, b = keyed.alias("a"), keyed.alias("b")
+    met = a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.hash") < F.col("b.hash")) & (F.col("a.root") != F.col("b.root")) & may_match("a", "b"))
+    return met.select(F.col("a.hash").alias("a"), F.col("b.hash").alias("b"))
 
 
-def _near_lines(distinct: DataFrame) -> DataFrame:
-    """Links ``(a, b)`` between different lines that connect all whose edit similarity is at least ``SIMILARITY``.
+def _near_lines(found: DataFrame) -> DataFrame:
+    """Links ``(a, b)`` between different lines that are near.
 
-    Lines that share a gram are compared with the first of them at first, and
-    then with each other unless links connect them already. So a large group
-    of near copies needs few comparisons.
+    Lines that share a gram or half a number of the fingerprint are compared
+    with the first of them at first. Then those that share a gram or a block
+    are compared with each other unless links connect them already. So a
+    large group of near copies needs few comparisons.
     """
-    same = Window.partitionBy("key")
-    shared = written(_keys(distinct).select("*", F.count("*").over(same).alias("n"), F.min(F.struct("hash", "length", "at")).over(same).alias("first"))
-                     .where("n > 1").drop("n"), "shared-grams")
-    to_first = shared.select(F.struct("hash", "length", "at").alias("own"), "first").where("own.hash <> first.hash").where(_may_match("first", "own"))
-    links = written(_near(to_first.select(F.col("first.hash").alias("a"), F.col("own.hash").alias("b")), distinct), "near-lines")
-    roots = components(links).withColumnRenamed("node", "hash")
-    rooted = written(shared.drop("first").join(hinted(roots), "hash", "left").withColumn("root", F.coalesce("root", "hash")), "rooted-grams")
-    apart = rooted.alias("a").join(rooted.alias("b"), (F.col("a.key") == F.col("b.key")) & (F.col("a.hash") < F.col("b.hash"))
-                                   & (F.col("a.root") != F.col("b.root")) & _may_match("a", "b"))
-    return links.union(_near(apart.select(F.col("a.hash").alias("a"), F.col("b.hash").alias("b")), distinct))
+    prints = written(_fingerprints(found), "line-fingerprints")
+    grams, short = _to_first(_keys(found), _may_match)
+    _, long = _to_first(_blocks(prints, 2 * BLOCK), _alike)
+    links = _near(short.union(long), found)
+    roots = hinted(written(components(links).withColumnRenamed("node", "hash"), "line-roots"))
+    grams, prints = (written(rows.join(roots, "hash", "left").withColumn("root", F.coalesce("root", "hash")), "rooted-lines") for rows in (grams, prints))
+    return links.union(_near(_apart(grams, _may_match).union(_apart(_blocks(prints, BLOCK), _alike)), found))
 
 
 def repeats(docs: DataFrame) -> DataFrame:
     """The lines to remove from each document: ``doc_id``, ``row`` (hash of id and text) and ``lines`` (numbers from 0).
 
     Lines are equal if they are so after :func:`normalised`. Near lines are
-    found by short passages that they share. Equal and near lines form groups,
+    found by blocks of their SimHash, and short ones by passages that they
+    share; their edit similarity decides. Equal and near lines form groups,
     over several links if need be. Of a group, the line that comes first by
     document id and line number stays.
     """
     found = _each_line(docs)
     place = F.struct("doc_id", "row", "line_no")
-    distinct = written(found.groupBy("hash").agg(F.min(place).alias("first"), F.min("line").alias("line"), F.count("*").alias("n")), "distinct-lines")
-    grouped = components(_near_lines(distinct)).withColumnRenamed("node", "hash")
-    distinct = distinct.drop("line")
+    distinct = written(found.groupBy("hash").agg(F.min(place).alias("first"), F.count("*").alias("n")), "distinct-lines")
+    grouped = components(_near_lines(found)).withColumnRenamed("node", "hash")
     near = distinct.join(grouped, "hash")
     first = near.groupBy("root").agg(F.min("first").alias("keep"))
     kept = near.join(first, "root").select("hash", "keep").union(
