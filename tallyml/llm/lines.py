@@ -27,6 +27,8 @@ NEAR_WORDS, NEAR_CHARS = 5, 20
 GRAMS = ((0, 50, 6), (40, 150, 8), (120, SHORT, 12))
 #: A short line is looked up by the smallest gram hash of each of so many bins (a power of two).
 BINS = 16
+#: Characters that are counted to rule out pairs before their edits are counted.
+COUNTED = " etaoinsrhldcumg"
 #: Longer lines are compared in pieces of so many characters.
 PIECE = 2000
 #: Characters by which the next piece is found again in the other line, and how many such marks are tried.
@@ -144,10 +146,15 @@ def _near(pairs: DataFrame, found: DataFrame) -> DataFrame:
     """Those of the ``pairs`` of line hashes whose lines have an edit similarity of at least ``SIMILARITY``."""
     pairs = written(pairs.distinct(), "line-pairs")
     wanted = written(pairs.select(F.explode(F.array("a", "b")).alias("hash")).distinct(), "paired-lines")
-    texts = written(found.select("hash", "line").join(hinted(wanted), "hash").groupBy("hash").agg(F.min("line").alias("line")), "line-texts")
-    both = pairs.join(texts.toDF("a", "x"), "a").join(texts.toDF("b", "y"), "b")
+    texts = found.select("hash", "line").join(hinted(wanted), "hash").groupBy("hash").agg(F.min("line").alias("line"))
+    counts = F.struct(*[(F.length("line") - F.length(F.translate("line", c, ""))).alias(f"n{i}") for i, c in enumerate(COUNTED)])
+    texts = written(texts.select("hash", "line", counts.alias("counts")), "counted-lines")
+    both = pairs.join(texts.toDF("a", "x", "m"), "a").join(texts.toDF("b", "y", "n"), "b")
     x, y = F.col("x"), F.col("y")
     most = _most_edits(F.length(x), F.length(y))
+    # An edit takes away at most one character and adds at most one.
+    more = [F.col(f"m.n{i}") - F.col(f"n.n{i}") for i in range(len(COUNTED))]
+    both = both.where((sum(F.greatest(d, F.lit(0)) for d in more) <= most) & (sum(F.greatest(-d, F.lit(0)) for d in more) <= most))
     near = F.when(F.greatest(F.length(x), F.length(y)) <= PIECE, F.call_function("levenshtein", x, y, most) >= 0).otherwise(
         _edits_by_piece(x, y) <= most)
     return written(both.where(near).select("a", "b"), "near-lines")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tallyml.llm import (decontamination, exchange, language, lines, near_duplicates, packing, passages, quality,
                          scoring, sharding, token_counts)
+from tallyml.llm.shared import components
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, part int, hash string"
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
@@ -159,6 +160,20 @@ def test_near_lines_of_few_words(spark):
     assert sum(kept[i] == "" for i in range(1, 600, 2)) >= 0.97 * 300
 
 
+def test_near_lines_of_documents_against_all_pairs(spark, sf0001):
+    docs = spark.read.parquet(os.path.join(sf0001, "documents.parquet"))
+    found = lines._each_line(docs.select("doc_id", "text")).cache()
+    each = found.where(F.length("line") >= lines.NEAR_CHARS).groupBy("hash").agg(F.min("line").alias("line"), F.min(F.length("line")).alias("n")).cache()
+    a, b = each.repartition(32).alias("a"), each.alias("b")
+    longer = F.greatest("a.n", "b.n")
+    edits = F.floor(longer * 0.2 + 1e-9).cast("int")
+    near = a.join(F.broadcast(b), (F.col("a.hash") < F.col("b.hash")) & (F.abs(F.col("a.n") - F.col("b.n")) <= edits)).where(
+        F.call_function("levenshtein", F.col("a.line"), F.col("b.line"), edits) >= 0).select("a.hash", "b.hash").collect()
+    roots = {r["node"]: r["root"] for r in components(lines._near_lines(found)).collect()}
+    linked = sum(x in roots and roots[x] == roots.get(y) for x, y in near)
+    assert len(near) > 20 and linked >= 0.9 * len(near), (linked, len(near))
+
+
 def test_near_lines_of_many_words(spark):
     words = prose(21, 3000).split()
     edited = [w for i, w in enumerate(words) if i % 40] + ["more"]
