@@ -197,7 +197,10 @@ def repeats(docs: DataFrame) -> DataFrame:
 
     Lines are equal if they are so after :func:`normalised`. Near lines are
     found by blocks of their SimHash, and short ones by passages that they
-    share; their edit similarity decides. Equal and near lines form groups,
+    share; their edit similarity decides. Long lines with many edits can be
+    missed: in a simulation, 91% were found with a twentieth of the words
+    replaced, 60% with a tenth, 21% with a fifth, and 40% with a fiftieth of
+    the characters changed one by one. Equal and near lines form groups,
     over several links if need be. Of a group, the line that comes first by
     document id and line number stays.
     """
