@@ -106,3 +106,16 @@ def test_tuned_scoring_writes_predictions_and_summary(spark, sf001):
     assert float(summary["test_auc"]) == out["test_auc"] >= 0.85
     assert set(summary) == {"test_auc", "numTrees", "subsamplingRate", "featureSubsetStrategy"}
     _check_scores(out["predictions"])
+
+
+def test_boosted_grid_points_share_the_rounds_of_one_fit(spark, sf001):
+    train = J._split(spark, sf001, "train")
+    grid = {"maxIter": [2, 4], "maxDepth": [3], "featureSubsetStrategy": ["sqrt"]}
+    result = ML.grid_search(train, J.FEATURES, ML.gbt, grid, n_trees_param=None, defaults=ML.GBT_DEFAULTS)
+    assert result.fits == 3 + 1
+    folded = ML.with_folds(train, "line_id").cache()
+    for point, metric in zip(result.points, result.metrics):
+        pipeline = ML.training_pipeline(J.FEATURES, ML.gbt(**point))
+        areas = [_auc(ML.score(pipeline.fit(folded.where(F.col("fold") != i)), folded.where(F.col("fold") == i), ["line_id"]))
+                 for i in range(3)]
+        assert math.isclose(metric, sum(areas) / 3, abs_tol=1e-9)
