@@ -119,3 +119,5 @@ def test_boosted_grid_points_share_the_rounds_of_one_fit(spark, sf001):
         areas = [_auc(ML.score(pipeline.fit(folded.where(F.col("fold") != i)), folded.where(F.col("fold") == i), ["line_id"]))
                  for i in range(3)]
         assert math.isclose(metric, sum(areas) / 3, abs_tol=1e-9)
+    by_f1 = ML.grid_search(train, J.FEATURES, ML.gbt, grid, "f1", n_trees_param=None, defaults=ML.GBT_DEFAULTS)
+    assert by_f1.fits == 3 + 1 and all(0.5 < m <= 1 for m in by_f1.metrics)
