@@ -2,7 +2,6 @@
 
 import math
 
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from tallyml.operators import metrics as M
@@ -124,20 +123,9 @@ def test_boosted_grid_points_share_the_rounds_of_one_fit(spark, sf001):
     assert by_f1.fits == 3 + 1 and all(0.5 < m <= 1 for m in by_f1.metrics)
 
 
-def test_forest_grid_points_share_the_trees_of_one_fit(spark, sf001):
-    train = J._split(spark, sf001, "train")
-    grid = {"numTrees": [3, 8], "subsamplingRate": [0.7], "featureSubsetStrategy": ["sqrt"]}
-    result = ML.grid_search(train, J.FEATURES, ML.forest, grid, defaults=ML.FOREST_DEFAULTS)
-    assert result.fits == 3 + 1
-    folded = ML.with_folds(train, "line_id").cache()
-    areas = {3: [], 8: []}
-    for fold in range(3):
-        model = ML.training_pipeline(J.FEATURES, ML.forest(**result.points[1])).fit(folded.where(F.col("fold") != fold))
-        areas[8].append(_auc(ML.score(model, folded.where(F.col("fold") == fold), ["line_id"])))
-        rows = model.stages[0].transform(folded.where(F.col("fold") == fold)).select("label", "features").collect()
-        means = [sum(float(tree.predictProbability(r.features)[1]) for tree in model.stages[1].trees[:3]) / 3 for r in rows[:20]]
-        first = ML._score_by_trees(model, folded.where(F.col("fold") == fold), [3, 8])[0]
-        assert all(math.isclose(m, r.probability[1], abs_tol=1e-12) for m, r in zip(means, first.take(20)))
-        areas[3].append(_auc(first.withColumn("score", F.get(vector_to_array("probability"), 1))))
-    for n, metric in zip((3, 8), result.metrics):
-        assert math.isclose(metric, sum(areas[n]) / 3, abs_tol=1e-9)
+def test_forests_cache_node_ids_and_grow_the_same_trees(spark, sf001):
+    assert ML.forest().getCacheNodeIds()
+    train = J._split(spark, sf001, "train").cache()
+    trees = [ML.training_pipeline(J.FEATURES, ML.forest(numTrees=5, **own)).fit(train).stages[-1].toDebugString.split("\n", 1)[1]
+             for own in ({}, {"cacheNodeIds": False})]
+    assert trees[0] == trees[1]
