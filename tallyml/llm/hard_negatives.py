@@ -112,9 +112,10 @@ def best(queries: DataFrame, candidates: DataFrame, k: int, same: bool) -> DataF
     groups = queries.count() // QUERIES + 1
     rows, cores = candidates.count(), candidates.sparkSession.sparkContext.defaultParallelism
     blocks = max(rows // CANDIDATES, min(rows // 512, cores)) + 1
-    left = queries.withColumn("g", F.pmod(F.xxhash64("id", "tag"), F.lit(groups))).withColumn(
+    # Both tables need block numbers of one type: equal numbers of different types are sent to different tasks.
+    left = queries.withColumn("g", F.pmod(F.xxhash64("id", "tag"), F.lit(groups)).cast("int")).withColumn(
         "b", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    right = candidates.withColumn("b", F.pmod(F.xxhash64("id"), F.lit(blocks))).withColumn(
+    right = candidates.withColumn("b", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int")).withColumn(
         "g", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
 
     def run(own: pa.Table, others: pa.Table) -> pa.Table:

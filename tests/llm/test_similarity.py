@@ -96,6 +96,22 @@ def test_hard_negatives(spark, monkeypatch, scale):
     assert hard_negatives.mine(table.limit(0), F.col("vec_id") % 10 == 0).count() == 0
 
 
+def test_hard_negatives_in_many_shuffle_partitions(spark):
+    r = random.Random(5)
+    rows = [(i, [r.gauss(0, 1) for _ in range(6)], i % 3) for i in range(200)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    names = ["spark.sql.adaptive.coalescePartitions.enabled", "spark.sql.shuffle.partitions"]
+    before = [spark.conf.get(name) for name in names]
+    try:
+        for name, value in zip(names, ["false", "23"]):
+            spark.conf.set(name, value)
+        found = sorted(map(tuple, hard_negatives.mine(table, F.col("vec_id") % 20 == 0).collect()))
+    finally:
+        for name, value in zip(names, before):
+            spark.conf.set(name, value)
+    assert found == plain_negatives(rows, 20, 5, 10, 30, 90)
+
+
 # ---------------------------------------------------------------- spelling variants
 
 def near(a, b):
