@@ -17,7 +17,7 @@ from tallyml.operators import models as ML
 from tallyml.operators import text as T
 from tallyml.operators.preparation import RecordPreparation
 from tallyml.streaming.sinks import (all_batches, latest_batch, latest_by_key, multi_sink,
-                                     read_versions, versioned_sink, write_batch)
+                                     versioned_sink, write_batch)
 
 
 def _start(df: DataFrame, mode: str, checkpoint: str, sink, trigger: dict | None, name: str) -> StreamingQuery:
@@ -87,43 +87,23 @@ def start_top_content_words(posts: DataFrame, stop_words: T.StopWords, table: st
     """Republish the top ``k`` non-stop words after every batch.
 
     Counts only grow on an append-only stream, so the new top ``k`` is always
-    among the previous top ``k`` and the words this batch changed: each
-    batch ranks at most ``k`` plus the changed words, never the whole state.
+    among the previous top ``k`` and the top ``k`` of the words this batch
+    changed. A previous count that has grown since is always outranked.
     """
     counts = T.word_counts(posts, text, stop_words=stop_words)
 
     def publish(updated: DataFrame, batch_id: int) -> None:
-        updated = updated.persist()  # used twice; the running counts are updated once
-        try:
-            rank(updated, batch_id)
-        finally:
-            updated.unpersist()
-
-    def rank(updated: DataFrame, batch_id: int) -> None:
-        spark = updated.sparkSession
-        previous = _previous_batch(spark, table, batch_id)
+        # Each use of ``updated`` would update the running counts again, so it is used once.
+        best = T.top_k(updated, "word", k).select("word", "count")
+        previous = latest_batch(updated.sparkSession, table, before=batch_id)
         if previous is not None:
-            kept = previous.join(updated.select("word"), "word", "left_anti").select("word", "count")
-            candidates = kept.unionByName(updated.select("word", "count"))
-        else:
-            candidates = updated.select("word", "count")
-        top = T.top_k(candidates, "word", k).select("rank", "word", "count")
-        write_batch(top, table, batch_id)
+            both = previous.select("word", "count").unionByName(best).coalesce(1)  # at most 2k rows
+            best = both.groupBy("word").agg(F.max("count").alias("count"))
+        write_batch(T.top_k(best, "word", k).select("rank", "word", "count"), table, batch_id)
 
     return _start(counts, "update", checkpoint, publish, trigger, "top_content_words")
 
 
-def _previous_batch(spark: SparkSession, table: str, batch_id: int) -> DataFrame | None:
-    versions = read_versions(spark, table)
-    if versions is None:
-        return None
-    earlier = versions.where(F.col("batch_id") < batch_id)
-    newest = earlier.agg(F.max("batch_id")).scalar()
-    if newest is None:
-        return None
-    return earlier.where(F.col("batch_id") == newest).drop("batch_id")
-
-
 def current_top_words(spark: SparkSession, table: str) -> DataFrame | None:
     """``rank, word, count``: the most recently published top words."""
     return latest_batch(spark, table)

@@ -80,13 +80,16 @@ def latest_by_key(spark: SparkSession, table: str, keys: list[str]) -> DataFrame
     return newest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
-def latest_batch(spark: SparkSession, table: str) -> DataFrame | None:
-    """The rows of the newest committed batch of a versioned table."""
-    versions = read_versions(spark, table)
-    if versions is None:
+def latest_batch(spark: SparkSession, table: str, before: int | None = None) -> DataFrame | None:
+    """The rows of the newest batch of a versioned table, or of the newest one ``before`` a batch id."""
+    if not _fs_exists(spark, table):
         return None
-    newest = versions.agg(F.max("batch_id")).scalar()
-    return versions.where(F.col("batch_id") == newest).drop("batch_id")
+    attempts = spark.read.parquet(table)
+    if before is not None:
+        attempts = attempts.where(F.col("batch_id") < before)
+    newest = attempts.agg(F.max(F.struct("batch_id", "attempt")).alias("newest")).first()["newest"]
+    found = F.lit(False) if newest is None else (F.col("batch_id") == newest["batch_id"]) & (F.col("attempt") == newest["attempt"])
+    return attempts.where(found).drop("batch_id", "attempt")
 
 
 def all_batches(spark: SparkSession, table: str) -> DataFrame | None:

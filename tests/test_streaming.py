@@ -111,6 +111,19 @@ def test_top_words_republished(spark, tmp_path):
     assert sorted(S.current_top_words(spark, table).collect()) == sorted(expected.collect())
 
 
+def test_top_words_update_the_counts_once_per_batch(spark, tmp_path):
+    landing, table = str(tmp_path / "landing"), str(tmp_path / "top")
+    stop = T.StopWords(spark.createDataFrame([("the",)], "word string"))
+    updated = []
+    for texts in (["a b b c c c", "the d"], ["a a a a b", "e the"], ["c d e f"]):
+        spark.createDataFrame([(t,) for t in texts], "text string").coalesce(1).write.mode("append").parquet(landing)
+        query = S.start_top_content_words(spark.readStream.schema("text string").parquet(landing), stop, table, str(tmp_path / "ck"), k=2)
+        query.awaitTermination()
+        updated += [p.stateOperators[0].numRowsUpdated for p in query.recentProgress if p.numInputRows]
+    assert updated == [4, 3, 4]
+    assert sorted(map(tuple, S.current_top_words(spark, table).select("rank", "word", "count").collect())) == [(1, "a", 5), (2, "c", 4)]
+
+
 def test_model_metrics_stream(spark, tmp_path):
     rows = [("a", i, float(i % 2), (i % 7) / 7.0, float((i % 7) / 7.0 > 0.5)) for i in range(40)]
     rows += [("b", i, float(i % 3 == 0), (i % 5) / 5.0, float(i % 2)) for i in range(30)]
