@@ -70,14 +70,16 @@ def latest_by_key(spark: SparkSession, table: str, keys: list[str]) -> DataFrame
 
     Running aggregates emitted in update mode carry the key's current total,
     so the newest row per key is the current value. One aggregation by key
-    with ``max_by`` - no window over all versions of a key.
+    with ``max_by`` - no window over all versions of a key. Each value has a
+    ``max_by`` of its own: Spark hashes numbers, but would sort all versions
+    by key to aggregate structs.
     """
     versions = read_versions(spark, table)
     if versions is None:
         return None
     values = [c for c in versions.columns if c not in keys and c != "batch_id"]
-    newest = versions.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
-    return newest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+    newest = versions.groupBy(*keys).agg(F.max("batch_id"), *[F.max_by(c, "batch_id").alias(c) for c in values])
+    return newest.select(*keys, *values)
 
 
 def latest_batch(spark: SparkSession, table: str, before: int | None = None) -> DataFrame | None:

@@ -64,6 +64,18 @@ def test_replayed_batch_is_not_written_twice(spark, tmp_path):
     assert read_versions(spark, table).count() == 1
 
 
+def test_newest_counts_are_found_without_sorting_all_versions(spark, tmp_path):
+    from tallyml.streaming.sinks import latest_by_key, write_batch
+    table, schema = str(tmp_path / "t"), "word string, count long, note string"
+    write_batch(spark.createDataFrame([("a", 1, "x"), ("b", 2, "y"), (None, 3, "z")], schema), table, 0)
+    write_batch(spark.createDataFrame([("a", 5, None), (None, 4, "w")], schema), table, 1)
+    newest = latest_by_key(spark, table, ["word"])
+    assert newest.columns == ["word", "count", "note"]
+    assert {tuple(r) for r in newest.collect()} == {("a", 5, None), ("b", 2, "y"), (None, 4, "w")}
+    plan = newest.select("word", "count")._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate(keys=[word" in plan and "SortAggregate(key=[word" not in plan
+
+
 def test_stream_survives_a_stop_after_the_write(spark, tmp_path):
     """A stream that dies between writing a batch and committing it resumes with right counts."""
     from tallyml.streaming import jobs, sinks
